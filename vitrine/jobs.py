@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.checks import assert_passed
 from vitrine.operators.rules import enforce
-from vitrine.plans import audits, quality, refresh, reports
+from vitrine.plans import audits, incremental, quality, refresh, reports
 from vitrine.plans.model import RetailModel
 from vitrine.plans.silver import RULES
-from vitrine.schemas import GOLD_SCHEMAS
+from vitrine.schemas import GOLD_SCHEMAS, RAW_SALES
 from vitrine.session import scratch_path
-from vitrine.sources.raw import RAW_TABLES
+from vitrine.sources.raw import RAW_TABLES, raw_path
 from vitrine.sources.store import TableStore
+from vitrine.streaming import streams
 
 
 def _model(spark: SparkSession, source: str) -> RetailModel:
@@ -365,3 +366,54 @@ def sale_detail_for_dates(
     if "gold.vendas_detalhadas" not in store.tables():
         refresh.refresh(spark, source, root)
     return reports.filter_dates(store.read("gold.vendas_detalhadas"), inicio, fim)
+
+
+def approx_daily_unique_customers(spark: SparkSession, source: str) -> DataFrame:
+    return reports.approx_daily_unique_customers(_model(spark, source).sales)
+
+
+def approx_unique_customers_by_time(spark: SparkSession, source: str) -> DataFrame:
+    return reports.approx_unique_customers_by_time(_model(spark, source).sales)
+
+
+# -------------------------------------------------------------- streaming
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stream the raw sale lines into bronze and read the bronze folder back."""
+    root = _target(spark, target, "stream-ingest")
+    bronze = f"{root}/bronze/vendas"
+    _await(streams.ingest_sales(spark, raw_path(source, "vendas"), bronze, f"{root}/_progress/ingest"))
+    return spark.read.schema(RAW_SALES).parquet(bronze)
+
+
+def stream_clean_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stream the raw sale lines into silver sales and read the stored table back."""
+    root = _target(spark, target, "stream-silver")
+    products = _validated(_model(spark, source), "produtos")
+    _await(streams.clean_sales(spark, raw_path(source, "vendas"), products, root, f"{root}/_progress/silver"))
+    return TableStore(spark, root).read(incremental.SALES)
+
+
+def stream_sales_by_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stream the raw sale lines into silver sales and the time mart; read the mart back."""
+    root = _target(spark, target, "stream-time")
+    products = _validated(_model(spark, source), "produtos")
+    query = streams.clean_sales(
+        spark, raw_path(source, "vendas"), products, root, f"{root}/_progress/time", with_time_mart=True
+    )
+    _await(query)
+    return TableStore(spark, root).read(incremental.TIME_MART)
+
+
+def stream_latest_quotes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stream the raw quotes into silver quotes and read the stored table back."""
+    root = _target(spark, target, "stream-quotes")
+    products = _validated(_model(spark, source), "produtos")
+    path = raw_path(source, "preco_competidores")
+    _await(streams.latest_quotes(spark, path, products, root, f"{root}/_progress/quotes"))
+    return TableStore(spark, root).read(incremental.QUOTES)

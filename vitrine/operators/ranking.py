@@ -1,17 +1,20 @@
 """Dense 1..n numbering over a whole table without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here
-the rows are range-partitioned on the sort key and sorted inside each
-partition; the partitioned data is checkpointed so that both passes below see
-the same partitions even if a task is retried; then
+the input is checkpointed once (so upstream work runs once, not again for the
+range sampling), range-partitioned on the sort key, sorted inside each
+partition and checkpointed again; then
 
 1. each partition (and each group inside it) reports its row count, a table
    with at most ``partitions + groups`` rows, and
 2. every row gets its position inside the partition plus the number of rows of
    its group in all earlier partitions.
 
-The sort key must be unique (the callers append the table key), which makes
-the numbering deterministic.
+Range bounds are sampled with seeds that differ between executions, so the
+partitioned rows are fixed by the second checkpoint before both passes read
+them; a retried task then reads the same partition. The sort key must be
+unique (the callers append the table key), which makes the numbering
+deterministic.
 """
 
 from __future__ import annotations
@@ -42,7 +45,8 @@ def sequence_number(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [*(g.asc_nulls_first() for g in groups), *order_by]
 
-    ordered = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+    fixed = df.checkpoint(eager=True)
+    ordered = fixed.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
     ordered = ordered.checkpoint(eager=True)
 
     positioned = ordered.select(

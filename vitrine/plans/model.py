@@ -81,7 +81,9 @@ class RetailModel:
 
     @cached_property
     def price_competitiveness(self) -> DataFrame:
-        return gold.price_competitiveness(self.products, self.quotes, self.sales_by_product)
+        return gold.price_competitiveness(
+            self.products, self.quotes, gold.product_totals(self.sales)
+        )
 
     def gold_table(self, name: str) -> DataFrame:
         return {

@@ -58,10 +58,20 @@ def stage_bronze(run: StagedRun, source: str) -> dict[str, DataFrame]:
     return {t: run.read(f"bronze.{t}") for t in RAW_TABLES}
 
 
-def _stage_silver_table(run: StagedRun, name: str, df: DataFrame) -> DataFrame:
+def layout_by_day(detail: DataFrame) -> DataFrame:
+    """Range-partition sale detail on (day, sale ID) so each file covers few days.
+
+    The sale ID in the range key splits one very busy day over several tasks.
+    """
+    return detail.repartitionByRange(F.col("data"), F.col("id_venda"))
+
+
+def _stage_silver_table(run: StagedRun, name: str, df: DataFrame, by_day: bool = False) -> DataFrame:
     rules = silver.RULES[name]
     instrumented, obs = observed(df, rules, name)
-    run.store.write(run.staged, f"silver.{name}", instrumented)
+    if by_day:
+        instrumented = layout_by_day(instrumented)
+    run.store.write(run.staged, f"silver.{name}", instrumented, partition_by=("data",) if by_day else ())
     failed, warned = failures_from(obs.get, rules)
     run.warnings[name] = warned
     if failed:
@@ -73,7 +83,9 @@ def stage_silver(run: StagedRun, bronze: dict[str, DataFrame]) -> dict[str, Data
     """Build the four silver tables in dependency order, recording rule results."""
     products = _stage_silver_table(run, "produtos", silver.clean_products(bronze["produtos"]))
     customers = _stage_silver_table(run, "clientes", silver.clean_customers(bronze["clientes"]))
-    sales = _stage_silver_table(run, "vendas", silver.clean_sales(bronze["vendas"], products))
+    sales = _stage_silver_table(
+        run, "vendas", silver.clean_sales(bronze["vendas"], products), by_day=True
+    )
     quotes = _stage_silver_table(
         run,
         "preco_competidores",
@@ -82,14 +94,6 @@ def stage_silver(run: StagedRun, bronze: dict[str, DataFrame]) -> dict[str, Data
     return {"produtos": products, "clientes": customers, "vendas": sales, "preco_competidores": quotes}
 
 
-def layout_by_day(detail: DataFrame) -> DataFrame:
-    """Range-partition sale detail on (day, sale ID) so each file covers few days.
-
-    The sale ID in the range key splits one very busy day over several tasks.
-    """
-    return detail.repartitionByRange(F.col("data"), F.col("id_venda"))
-
-
 def stage_gold(run: StagedRun, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Build the five marts from staged silver; each mart reads staged inputs."""
     products, customers = tables["produtos"], tables["clientes"]

@@ -390,3 +390,32 @@ def price_tier_counts(products: DataFrame, sales: DataFrame) -> DataFrame:
             fx.money_total(F.col("_receita")).alias("receita"),
         )
     )
+
+
+# ------------------------------------------------------------- approximate
+APPROX_RSD = 0.01
+"""Relative standard deviation of the HyperLogLog++ sketches. At 1% the
+estimate stays well inside 5% of the exact count; small groups are counted
+almost exactly by the sketch's sparse form."""
+
+
+def approx_daily_unique_customers(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Per day: exact sales and revenue, and an estimate of distinct buyers.
+
+    Sketches merge map-side, so no customer ID list is ever shuffled.
+    """
+    return sales.groupBy("data").agg(
+        F.count(F.lit(1)).alias("vendas"),
+        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
+        F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes_unicos_aprox"),
+    )
+
+
+def approx_unique_customers_by_time(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """The time mart's groups with an estimated distinct-buyer count."""
+    return sales.groupBy("data", "hora", "canal_venda").agg(
+        F.count(F.lit(1)).alias("total_vendas"),
+        F.sum("quantidade").cast("bigint").alias("itens_vendidos"),
+        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
+        F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes_unicos_aprox"),
+    )
