@@ -117,7 +117,7 @@ def _channel_predicate(channels: Iterable[str] | None) -> Column:
     channels = list(channels or [])
     if not channels:
         return F.lit(True)
-    return F.coalesce(F.col("canal_venda").isin(*channels), F.lit(False))
+    return F.col("canal_venda").isin(*channels)
 
 
 def _date_predicate(start: dt.date | None, end: dt.date | None) -> Column:
@@ -126,7 +126,7 @@ def _date_predicate(start: dt.date | None, end: dt.date | None) -> Column:
         pred = pred & (F.col("data") >= F.lit(start))
     if end is not None:
         pred = pred & (F.col("data") <= F.lit(end))
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
 def filter_channels(by_time: DataFrame, channels: Iterable[str] | None = None) -> DataFrame:
