@@ -393,13 +393,17 @@ def price_tier_counts(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------- approximate
-APPROX_RSD = 0.01
-"""Relative standard deviation of the HyperLogLog++ sketches. At 1% the
-estimate stays well inside 5% of the exact count; small groups are counted
-almost exactly by the sketch's sparse form."""
+SKETCH_LG_K = 16
+"""log2 of the HLL sketch size (DataSketches). Small groups are held as an
+exact list of hashed IDs; only large ones turn into 2^16 registers, whose
+relative standard error is about 0.4%, far inside the 5% the reports allow."""
 
 
-def approx_daily_unique_customers(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def _approx_distinct(col: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_unique_customers(sales: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per day: exact sales and revenue, and an estimate of distinct buyers.
 
     Sketches merge map-side, so no customer ID list is ever shuffled.
@@ -407,15 +411,15 @@ def approx_daily_unique_customers(sales: DataFrame, rsd: float = APPROX_RSD) ->
     return sales.groupBy("data").agg(
         F.count(F.lit(1)).alias("vendas"),
         F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
-        F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes_unicos_aprox"),
+        _approx_distinct("id_cliente", lg_k).alias("clientes_unicos_aprox"),
     )
 
 
-def approx_unique_customers_by_time(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_customers_by_time(sales: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """The time mart's groups with an estimated distinct-buyer count."""
     return sales.groupBy("data", "hora", "canal_venda").agg(
         F.count(F.lit(1)).alias("total_vendas"),
         F.sum("quantidade").cast("bigint").alias("itens_vendidos"),
         F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
-        F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes_unicos_aprox"),
+        _approx_distinct("id_cliente", lg_k).alias("clientes_unicos_aprox"),
     )

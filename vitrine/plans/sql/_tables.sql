@@ -141,7 +141,7 @@ g_segmentos AS (
            c.regiao,
            CAST(coalesce(t.n, 0) AS BIGINT) AS total_compras,
            CAST(coalesce(t.receita, 0) AS DECIMAL(20, 2)) AS receita,
-           CAST(CASE WHEN t.n IS NULL THEN 0 ELSE ((2 * t.centavos + t.n) // (2 * t.n)) * 0.01 END AS DECIMAL(10, 2)) AS ticket_medio,
+           CAST(CASE WHEN t.n IS NULL THEN 0 ELSE ((2 * coalesce(t.centavos, 0) + t.n) // (2 * t.n)) * 0.01 END AS DECIMAL(10, 2)) AS ticket_medio,
            CASE WHEN coalesce(t.receita, 0) >= 22000 THEN 'VIP'
                 WHEN coalesce(t.receita, 0) >= 17000 THEN 'TOP_TIER'
                 ELSE 'REGULAR' END AS segmento_cliente,
