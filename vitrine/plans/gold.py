@@ -73,8 +73,8 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     return conform(ranked, SALES_BY_PRODUCT)
 
 
-def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """gold.clientes_segmentacao: every registered customer with totals, segment and rank.
+def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every registered customer with purchases, revenue, ticket, segment and dates (no rank).
 
     Customers without sales get 0 purchases, 0.00 revenue and ticket and NULL
     purchase times; sales of unregistered customers are left out.
@@ -88,7 +88,7 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
     people = customers.select("id_cliente", "nome_cliente", "estado", "nome_estado", "regiao")
     revenue = F.coalesce(F.col("receita"), F.lit(0).cast(MONEY_TOTAL))
     purchases = F.coalesce(F.col("total_compras"), F.lit(0).cast("bigint"))
-    joined = people.join(totals, on="id_cliente", how="left").select(
+    return people.join(totals, on="id_cliente", how="left").select(
         "id_cliente",
         "nome_cliente",
         "estado",
@@ -101,6 +101,11 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
         "primeira_compra",
         "ultima_compra",
     )
+
+
+def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """gold.clientes_segmentacao: :func:`customer_totals` plus the global revenue rank."""
+    joined = customer_totals(customers, sales)
     ranked = sequence_number(joined, [F.desc("receita"), F.asc("id_cliente")], "ranking_receita")
     return conform(ranked, CUSTOMER_SEGMENTS)
 
@@ -108,9 +113,12 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
 def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
     """gold.vendas_detalhadas: each silver sale with product name and buyer attributes.
 
-    The customer mart already carries the cleaned name, state, region and
-    segment of every registered customer, so one join serves all four. Both
-    joins are many-to-one on unique keys, so the row count stays silver's.
+    ``segments`` is the customer mart or :func:`customer_totals`: either
+    carries the cleaned name, state, region and segment of every registered
+    customer, so one join serves all four. Both joins are many-to-one on
+    unique keys, so the row count stays silver's. A buyer holding a large
+    share of the lines makes one join partition large; adaptive execution
+    splits it on the sales side.
     """
     names = products.select("id_produto", F.col("nome_produto").alias("_nome_produto"))
     buyers = segments.select("id_cliente", "nome_cliente", "estado", "regiao", "segmento_cliente")

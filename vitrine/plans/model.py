@@ -77,7 +77,9 @@ class RetailModel:
 
     @cached_property
     def sales_detail(self) -> DataFrame:
-        return gold.sales_detail(self.sales, self.products, self.customer_segments)
+        return gold.sales_detail(
+            self.sales, self.products, gold.customer_totals(self.customers, self.sales)
+        )
 
     @cached_property
     def price_competitiveness(self) -> DataFrame:

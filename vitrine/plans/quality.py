@@ -7,7 +7,7 @@ once, naming every failure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,25 +148,79 @@ def silver_checks(silver: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _row(name: str, value, passed) -> Column:
+    return F.struct(
+        F.lit(name).alias("teste"),
+        value.cast("double").alias("valor"),
+        F.when(passed, F.lit(ck.PASS)).otherwise(F.lit(ck.FAIL)).alias("status"),
+    )
+
+
+def _revenue(alias: str) -> Column:
+    return F.coalesce(F.sum("receita"), F.lit(0)).cast(MONEY_TOTAL).alias(alias)
+
+
+def _zero_row(name: str, value) -> Column:
+    v = F.coalesce(value, F.lit(0))
+    return _row(name, v, v == 0)
+
+
 def quality_report(
     spark: SparkSession,
     silver: dict[str, DataFrame],
     gold: dict[str, DataFrame],
     gold_schemas: dict[str, T.StructType],
 ) -> DataFrame:
-    """The eighteen checks over silver and gold, as one lazy DataFrame."""
-    sales = silver["vendas"]
-    return ck.union_all(
-        [
-            check_unique_keys(silver, gold),
-            check_revenue_formula(sales),
-            check_unregistered_rate(sales),
-            check_revenue_reconciliation(sales, gold),
-            check_segment_values(gold["clientes_segmentacao"]),
-            check_column_comments(spark, gold_schemas),
-            check_detail_rows(gold["vendas_detalhadas"], sales),
-        ]
+    """The eighteen checks over silver and gold, as one lazy DataFrame.
+
+    Each table is scanned once for all of its figures (row count, revenue
+    total, rule counts); only the seven key-uniqueness checks group by key.
+    The results equal the individual check functions above.
+    """
+    sales, detail = silver["vendas"], gold["vendas_detalhadas"]
+    segments = gold["clientes_segmentacao"]
+    expected = (F.col("quantidade") * F.col("preco_unitario")).cast(T.DecimalType(38, 2))
+    figures = ck.side_by_side(
+        sales.agg(
+            F.count(F.lit(1)).alias("s_rows"),
+            _revenue("s_total"),
+            F.count_if(~F.col("receita").eqNullSafe(expected)).alias("s_formula"),
+            F.count_if(~F.col("produto_cadastrado")).alias("s_unregistered"),
+        ),
+        detail.agg(
+            F.count(F.lit(1)).alias("d_rows"),
+            _revenue("d_total"),
+            F.count_if(F.col("segmento_cliente").isNull() | F.col("regiao").isNull()).alias("d_missing"),
+        ),
+        segments.agg(
+            _revenue("c_total"),
+            F.count_if(~F.coalesce(F.col("segmento_cliente").isin(*SEGMENTS), F.lit(False))).alias("c_invalid"),
+            F.count_if((F.col("segmento_cliente") == VIP) & (F.col("receita") < VIP_FLOOR)).alias("c_vip"),
+        ),
+        gold["vendas_temporais"].agg(_revenue("t_total")),
+        gold["vendas_produtos"].agg(_revenue("p_total")),
+    )
+    share = F.when(F.col("s_rows") == 0, F.lit(100.0)).otherwise(
+        F.col("s_unregistered") * F.lit(100.0) / F.col("s_rows")
     )
+    gaps = {
+        "clientes_segmentacao": F.abs(F.col("c_total") - F.col("s_total")),
+        "vendas_temporais": F.abs(F.col("t_total") - F.col("s_total")),
+        "vendas_produtos": F.abs(F.col("p_total") - F.col("s_total")),
+        "vendas_detalhadas": F.abs(F.col("d_total") - F.col("s_total")),
+    }
+    rows = [
+        _zero_row(REVENUE_FORMULA_TEST, F.col("s_formula")),
+        _row(UNREGISTERED_RATE_TEST, F.col("s_unregistered"), share < F.lit(1.0)),
+        *[_zero_row(f"gold.{m} - receita = silver.vendas", gaps[m]) for m in RECONCILED_MARTS],
+        _zero_row(SEGMENT_VALUES_TEST, F.col("c_invalid")),
+        _zero_row(VIP_FLOOR_TEST, F.col("c_vip")),
+        _zero_row(COMMENTS_TEST, F.lit(missing_comments(gold_schemas))),
+        _zero_row(DETAIL_ROWS_TEST, F.abs(F.col("d_rows") - F.col("s_rows"))),
+        _zero_row(DETAIL_ATTRIBUTES_TEST, F.col("d_missing")),
+    ]
+    fused = figures.select(F.inline(F.array(*rows)))
+    return check_unique_keys(silver, gold).unionByName(fused)
 
 
 def headline_numbers(
