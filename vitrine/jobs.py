@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.checks import assert_passed
 from vitrine.operators.rules import enforce
-from vitrine.plans import audits, incremental, quality, refresh, reports
+from vitrine.plans import audits, gold, incremental, quality, refresh, reports
 from vitrine.plans.model import RetailModel
 from vitrine.plans.silver import RULES
 from vitrine.schemas import GOLD_SCHEMAS, RAW_SALES
@@ -417,3 +417,19 @@ def stream_latest_quotes(spark: SparkSession, source: str, target: str | None =
     path = raw_path(source, "preco_competidores")
     _await(streams.latest_quotes(spark, path, products, root, f"{root}/_progress/quotes"))
     return TableStore(spark, root).read(incremental.QUOTES)
+
+
+# ---------------------------------------------------------- added reports
+def customer_recency(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return reports.customer_recency(gold.customer_totals(m.customers, m.sales), m.sales)
+
+
+def channel_mix_by_product(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return reports.channel_mix_by_product(m.sales, m.products)
+
+
+def competitor_coverage(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return reports.competitor_coverage(m.products, m.quotes)

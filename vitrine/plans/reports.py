@@ -423,3 +423,76 @@ def approx_unique_customers_by_time(sales: DataFrame, lg_k: int = SKETCH_LG_K) -
         F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
         _approx_distinct("id_cliente", lg_k).alias("clientes_unicos_aprox"),
     )
+
+
+# ------------------------------------------------------------ added reports
+
+def customer_recency(segments: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per registered customer: last purchase day, days since it, purchases in the last 30 and 90 days.
+
+    "Now" is the last sale day in the data, taken once as a scalar subquery,
+    so the report is reproducible for a given input. Customers without sales
+    have NULL recency and 0 recent purchases.
+    """
+    last_day = sales.agg(F.max("data").alias("d")).scalar()
+    per_customer = sales.groupBy("id_cliente").agg(
+        F.max("data").alias("ultima_data"),
+        F.count_if(F.col("data") > F.date_sub(last_day, 30)).alias("_30"),
+        F.count_if(F.col("data") > F.date_sub(last_day, 90)).alias("_90"),
+    )
+    return segments.select("id_cliente", "nome_cliente", "segmento_cliente").join(
+        per_customer, on="id_cliente", how="left"
+    ).select(
+        "id_cliente",
+        "nome_cliente",
+        "segmento_cliente",
+        "ultima_data",
+        F.datediff(last_day, F.col("ultima_data")).alias("dias_sem_comprar"),
+        F.coalesce(F.col("_30"), F.lit(0)).cast("bigint").alias("compras_30_dias"),
+        F.coalesce(F.col("_90"), F.lit(0)).cast("bigint").alias("compras_90_dias"),
+    )
+
+
+def channel_mix_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sold product: revenue online and in stores, and the online share of revenue."""
+    online = F.col("canal_venda") == "ecommerce"
+    store = F.col("canal_venda") == "loja_fisica"
+    per_product = sales.groupBy("id_produto").agg(
+        fx.money_total(F.when(online, F.col("receita"))).alias("receita_ecommerce"),
+        fx.money_total(F.when(store, F.col("receita"))).alias("receita_loja_fisica"),
+        fx.money_total(F.col("receita")).alias("receita"),
+    )
+    names = products.select("id_produto", "nome_produto", "categoria")
+    return per_product.join(names, on="id_produto", how="left").select(
+        "id_produto",
+        fx.label_unknown(F.col("nome_produto"), fx.labels.UNKNOWN_PRODUCT).alias("nome_produto"),
+        fx.label_unknown(F.col("categoria"), fx.labels.UNKNOWN_LABEL).alias("categoria"),
+        "receita_ecommerce",
+        "receita_loja_fisica",
+        fx.divide_half_up(F.col("receita_ecommerce"), F.col("receita"), RATIO).alias("participacao_ecommerce"),
+    )
+
+
+def competitor_coverage(products: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per category and competitor: catalogue size, products quoted, and the share quoted.
+
+    Categories are those of the catalogue (NULL as 'Não cadastrado');
+    competitors are those with at least one quote of a catalogue product.
+    """
+    catalogue = products.select(
+        "id_produto", fx.label_unknown(F.col("categoria"), fx.labels.UNKNOWN_LABEL).alias("categoria")
+    )
+    sizes = catalogue.groupBy("categoria").agg(F.count(F.lit(1)).alias("produtos"))
+    quoted = (
+        quotes.select("id_produto", "nome_concorrente")
+        .join(catalogue, on="id_produto", how="inner")
+        .groupBy("categoria", "nome_concorrente")
+        .agg(F.count_distinct("id_produto").alias("produtos_cotados"))
+    )
+    return quoted.join(sizes, on="categoria", how="inner").select(
+        "categoria",
+        "nome_concorrente",
+        "produtos",
+        "produtos_cotados",
+        fx.divide_half_up(F.col("produtos_cotados"), F.col("produtos"), RATIO).alias("cobertura"),
+    )
