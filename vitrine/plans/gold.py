@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine import functions as fx
 from vitrine.functions.labels import UNKNOWN_LABEL, UNKNOWN_PRODUCT
 from vitrine.operators.ranking import sequence_number
+from vitrine.operators.skew import skew_safe_lookup
 from vitrine.operators.conform import conform
 from vitrine.schemas import (
     CUSTOMER_SEGMENTS,
@@ -116,16 +117,16 @@ def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
     ``segments`` is the customer mart or :func:`customer_totals`: either
     carries the cleaned name, state, region and segment of every registered
     customer, so one join serves all four. Both joins are many-to-one on
-    unique keys, so the row count stays silver's. A buyer holding a large
-    share of the lines makes one join partition large; adaptive execution
-    splits it on the sales side.
+    unique keys, so the row count stays silver's. Keys holding a large share
+    of the lines (the walk-in customer, a best-selling product) are salted so
+    their rows spread over several tasks.
     """
     names = products.select("id_produto", F.col("nome_produto").alias("_nome_produto"))
     buyers = segments.select("id_cliente", "nome_cliente", "estado", "regiao", "segmento_cliente")
-    out = (
-        sales.join(names, on="id_produto", how="left")
-        .join(buyers, on="id_cliente", how="left")
-        .withColumn("nome_produto", fx.label_unknown(F.col("_nome_produto"), UNKNOWN_PRODUCT))
+    sale_id = F.col("id_venda")
+    with_names = skew_safe_lookup(sales, names, "id_produto", sale_id)
+    out = skew_safe_lookup(with_names, buyers, "id_cliente", sale_id, probe=sales).withColumn(
+        "nome_produto", fx.label_unknown(F.col("_nome_produto"), UNKNOWN_PRODUCT)
     )
     return conform(out, SALES_DETAIL)
 

@@ -15,6 +15,7 @@ from vitrine.functions.labels import CHANNELS
 from vitrine.operators.conform import conform
 from vitrine.operators.dedupe import dedupe, latest_per_key
 from vitrine.operators.rules import FAIL, WARN, Rule
+from vitrine.operators.skew import skew_safe_lookup
 from vitrine.schemas import SILVER_CUSTOMERS, SILVER_PRODUCTS, SILVER_QUOTES, SILVER_SALES
 from vitrine.sources.states import state_lookup
 
@@ -87,10 +88,13 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return conform(out, SILVER_CUSTOMERS)
 
 
-def clean_sales(raw: DataFrame, products: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, products: DataFrame, balance_hot_keys: bool = True) -> DataFrame:
     """silver.vendas: one row per sale ID with price, revenue, calendar and product flags.
 
-    ``products`` is silver.produtos; an unknown product keeps the sale.
+    ``products`` is silver.produtos; an unknown product keeps the sale. Sales
+    of a product holding a large share of the lines are spread over several
+    join tasks (measured on the raw product column); a streaming input skips
+    the measurement and joins directly.
     """
     price = fx.to_money(F.col("preco_unitario"))
     parts = fx.calendar_parts(F.col("data_venda"))
@@ -106,7 +110,11 @@ def clean_sales(raw: DataFrame, products: DataFrame) -> DataFrame:
         fx.line_revenue(F.col("quantidade"), price).alias("receita"),
     )
     created = products.select("id_produto", "data_criacao")
-    out = sales.join(created, on="id_produto", how="left").select(
+    if balance_hot_keys and not raw.isStreaming:
+        joined = skew_safe_lookup(sales, created, "id_produto", F.col("id_venda"), probe=raw)
+    else:
+        joined = sales.join(created, on="id_produto", how="left")
+    out = joined.select(
         "*",
         fx.is_registered(F.col("data_criacao")).alias("produto_cadastrado"),
         fx.sold_before_registration(F.col("data_venda"), F.col("data_criacao")).alias(
