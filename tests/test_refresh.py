@@ -113,3 +113,11 @@ def test_detail_for_dates_reads_only_those_days(spark, sf0001):
     assert _sorted(df) == _sorted(expected)
     files = {r[0] for r in df.select(F.input_file_name()).collect()}
     assert files and all("/data=2025-03-0" in f for f in files)
+
+
+def test_rule_counts_are_published_with_the_run(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="refresh-")
+    refresh.refresh(spark, sf0001, target)
+    stored = TableStore(spark, target).read(refresh.RULE_REPORT)
+    expected = jobs.rule_violation_counts(spark, sf0001)
+    assert _sorted(stored) == _sorted(expected)

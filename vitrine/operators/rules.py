@@ -92,6 +92,14 @@ def failures_from(
     return failed, warned
 
 
+def count_rows(values: dict[str, int], rules: Sequence[Rule], table: str) -> list[tuple]:
+    """(tabela, regra, nivel, falsos, nulos) rows from observed or aggregated metric values."""
+    return [
+        (table, rule.name, rule.level, int(values.get(f"f{i}") or 0), int(values.get(f"n{i}") or 0))
+        for i, rule in enumerate(rules)
+    ]
+
+
 def enforce(df: DataFrame, rules: Sequence[Rule], table: str) -> dict[str, tuple[int, int]]:
     """Evaluate ``rules`` on ``df``; raise :class:`RuleViolation` if a fail rule breaks.
 

@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.checks import ChecksFailed, union_all
-from vitrine.operators.rules import RuleViolation, failures_from, observed
+from vitrine.operators.rules import (
+    RULE_COUNTS_SCHEMA,
+    RuleViolation,
+    count_rows,
+    failures_from,
+    observed,
+)
 from vitrine.plans import gold, quality, silver
 from vitrine.schemas import GOLD_SCHEMAS, RAW_SCHEMAS
 from vitrine.sources.raw import RAW_TABLES, read_raw
 from vitrine.sources.store import Staged, TableStore
 
 QUALITY_REPORT = "reports.qualidade"
+RULE_REPORT = "reports.regras"
 
 
 class RefreshFailed(Exception):
@@ -45,6 +52,7 @@ class StagedRun:
     staged: Staged = field(default_factory=Staged)
     warnings: dict[str, dict[str, tuple[int, int]]] = field(default_factory=dict)
     violations: list[RuleViolation] = field(default_factory=list)
+    rule_rows: list[tuple] = field(default_factory=list)
 
     def read(self, name: str) -> DataFrame:
         return self.store.read(name, self.staged)
@@ -68,12 +76,14 @@ def layout_by_day(detail: DataFrame) -> DataFrame:
 
 def _stage_silver_table(run: StagedRun, name: str, df: DataFrame, by_day: bool = False) -> DataFrame:
     rules = silver.RULES[name]
-    instrumented, obs = observed(df, rules, name)
-    if by_day:
-        instrumented = layout_by_day(instrumented)
+    # Observe above the range shuffle: the shuffle's sampling job also runs
+    # the rows below it, and must not count them a second time.
+    instrumented, obs = observed(layout_by_day(df) if by_day else df, rules, name)
     run.store.write(run.staged, f"silver.{name}", instrumented, partition_by=("data",) if by_day else ())
-    failed, warned = failures_from(obs.get, rules)
+    values = obs.get
+    failed, warned = failures_from(values, rules)
     run.warnings[name] = warned
+    run.rule_rows.extend(count_rows(values, rules, name))
     if failed:
         run.violations.append(RuleViolation(name, failed))
     return run.read(f"silver.{name}")
@@ -120,11 +130,14 @@ def stage_gold(run: StagedRun, tables: dict[str, DataFrame]) -> dict[str, DataFr
 
 
 def stage_report(run: StagedRun, silver_tables, gold_tables) -> DataFrame:
-    """Run the eighteen checks on the staged tables and store the result table."""
+    """Run the eighteen checks on the staged tables; store them and the silver rule counts."""
     spark = run.store.spark
     schemas = {name: run.store.schema(f"gold.{name}", run.staged) for name in GOLD_SCHEMAS}
     report = quality.quality_report(spark, silver_tables, gold_tables, schemas)
     run.store.write(run.staged, QUALITY_REPORT, report.coalesce(1))
+    # The rule counts observed while silver was written: no extra pass.
+    rules = spark.createDataFrame(run.rule_rows, RULE_COUNTS_SCHEMA)
+    run.store.write(run.staged, RULE_REPORT, rules.coalesce(1))
     return run.read(QUALITY_REPORT)
 
 

@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # Decimal overflow and malformed timestamps raise instead of becoming NULL.
     "spark.sql.ansi.enabled": "true",
+    # The sale-ID dedup state of the cleaning stream grows with the data; keep
+    # it in RocksDB on local disk rather than on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
