@@ -94,7 +94,10 @@ def stage_silver(run: StagedRun, bronze: dict[str, DataFrame]) -> dict[str, Data
     products = _stage_silver_table(run, "produtos", silver.clean_products(bronze["produtos"]))
     customers = _stage_silver_table(run, "clientes", silver.clean_customers(bronze["clientes"]))
     sales = _stage_silver_table(
-        run, "vendas", silver.clean_sales(bronze["vendas"], products), by_day=True
+        run,
+        "vendas",
+        silver.clean_sales(bronze["vendas"], products, balance_hot_keys=True),
+        by_day=True,
     )
     quotes = _stage_silver_table(
         run,
@@ -117,7 +120,7 @@ def stage_gold(run: StagedRun, tables: dict[str, DataFrame]) -> dict[str, DataFr
     write(
         run.staged,
         "gold.vendas_detalhadas",
-        layout_by_day(gold.sales_detail(sales, products, segments)),
+        layout_by_day(gold.sales_detail(sales, products, segments, balance_hot_keys=True)),
         partition_by=("data",),
     )
     by_product = run.read("gold.vendas_produtos")

@@ -88,13 +88,15 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return conform(out, SILVER_CUSTOMERS)
 
 
-def clean_sales(raw: DataFrame, products: DataFrame, balance_hot_keys: bool = True) -> DataFrame:
+def clean_sales(raw: DataFrame, products: DataFrame, balance_hot_keys: bool = False) -> DataFrame:
     """silver.vendas: one row per sale ID with price, revenue, calendar and product flags.
 
-    ``products`` is silver.produtos; an unknown product keeps the sale. Sales
-    of a product holding a large share of the lines are spread over several
-    join tasks (measured on the raw product column); a streaming input skips
-    the measurement and joins directly.
+    ``products`` is silver.produtos; an unknown product keeps the sale. With
+    ``balance_hot_keys`` (the scheduled refresh), sales of a product holding a
+    large share of the lines are salted over several join tasks, measured on
+    the raw product column; otherwise the plain join lets Catalyst drop it when
+    no product column is used, and adaptive execution splits skewed partitions.
+    A streaming input always joins directly.
     """
     price = fx.to_money(F.col("preco_unitario"))
     parts = fx.calendar_parts(F.col("data_venda"))
