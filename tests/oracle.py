@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with its reference SQL run by DuckDB."""
+"""Compare a Spark job's rows with its expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -37,7 +37,7 @@ ODD_SAFE = [
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
-def test_odd_rows_match_reference_sql(spark, odd, name):
+def test_odd_rows_match_expected_sql(spark, odd, name):
     compare(name, getattr(jobs, name)(spark, odd), SQL[name], odd)
 
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states."""
+"""Every job with expected-result SQL returns exactly the rows the SQL states."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ SQL = oracle_queries()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     compare(name, getattr(jobs, name)(spark, sf001), SQL[name], sf001)
 
 

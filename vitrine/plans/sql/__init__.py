@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<query>.sql`` file is the body of one query over the raw tables
 ``produtos``, ``clientes``, ``vendas`` and ``preco_competidores``; it may use the
