@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.checks import assert_passed
-from vitrine.operators.rules import enforce
+from vitrine.operators.rules import RuleViolation, failures_from, observed
 from vitrine.plans import audits, gold, incremental, quality, refresh, reports
 from vitrine.plans.model import RetailModel
 from vitrine.plans.silver import RULES
@@ -34,9 +34,17 @@ def _target(spark: SparkSession, target: str | None, purpose: str) -> str:
 
 
 def _validated(model: RetailModel, name: str) -> DataFrame:
-    df = model.silver_table(name)
-    enforce(df, RULES[name], name)
-    return df
+    """The silver table, computed once: rules are observed while it is checkpointed.
+
+    Raises RuleViolation before returning if a fail rule breaks; the caller
+    then reads the checkpointed rows instead of recomputing them.
+    """
+    instrumented, observation = observed(model.silver_table(name), RULES[name], name)
+    fixed = instrumented.checkpoint(eager=True)
+    failed, _ = failures_from(observation.get, RULES[name])
+    if failed:
+        raise RuleViolation(name, failed)
+    return fixed
 
 
 # ------------------------------------------------------------------ silver
