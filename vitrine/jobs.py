@@ -441,3 +441,7 @@ def channel_mix_by_product(spark: SparkSession, source: str) -> DataFrame:
 def competitor_coverage(spark: SparkSession, source: str) -> DataFrame:
     m = _model(spark, source)
     return reports.competitor_coverage(m.products, m.quotes)
+
+
+def repeat_purchase_rate(spark: SparkSession, source: str) -> DataFrame:
+    return reports.repeat_purchase_rate(_model(spark, source).sales)

@@ -496,3 +496,35 @@ def competitor_coverage(products: DataFrame, quotes: DataFrame) -> DataFrame:
         "produtos_cotados",
         fx.divide_half_up(F.col("produtos_cotados"), F.col("produtos"), RATIO).alias("cobertura"),
     )
+
+
+REPEAT_WINDOWS = (30, 60, 90)
+
+
+def repeat_purchase_rate(sales: DataFrame, windows: tuple[int, ...] = REPEAT_WINDOWS) -> DataFrame:
+    """Per month of first purchase: buyers, and the share who buy again within each window.
+
+    A buyer's repeat is the earliest sale strictly after the first purchase
+    time; it counts for a window when it comes at most that many days later.
+    Both steps are per-buyer aggregations (map-side combined), joined on the
+    buyer key; no buyer's sales are gathered in one place.
+    """
+    first = sales.groupBy("id_cliente").agg(F.min("data_venda").alias("_first"))
+    later = (
+        sales.select("id_cliente", "data_venda")
+        .join(first, on="id_cliente", how="inner")
+        .where(F.col("data_venda") > F.col("_first"))
+        .groupBy("id_cliente")
+        .agg(F.min("data_venda").alias("_second"))
+    )
+    buyers = first.join(later, on="id_cliente", how="left")
+    gap = F.timestamp_diff("SECOND", F.col("_first"), F.col("_second"))
+    shares = [
+        fx.divide_half_up(
+            F.count_if(gap <= F.lit(days * 86_400)).cast(MONEY_TOTAL), F.count(F.lit(1)), RATIO
+        ).alias(f"recompra_{days}_dias")
+        for days in windows
+    ]
+    return buyers.groupBy(F.trunc("_first", "month").alias("mes_primeira_compra")).agg(
+        F.count(F.lit(1)).alias("clientes"), *shares
+    )
