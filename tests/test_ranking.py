@@ -19,10 +19,10 @@ def _rows(n: int, seed: int):
     return [(f"K{i:05d}", groups[i], rnd.choice([0, 5, 10, 10, 20, None])) for i in range(n)]
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8])
 @pytest.mark.parametrize("grouped", [False, True])
 def test_matches_window_row_number(spark, partitions, grouped):
-    df = spark.createDataFrame(_rows(500, partitions), "id string, g string, v int").repartition(5)
+    df = spark.createDataFrame(_rows(500, partitions or 11), "id string, g string, v int").repartition(5)
     order = [F.desc("v"), F.asc("id")]
     by = ["g"] if grouped else []
     got = sequence_number(df, order, "n", partition_by=by, num_partitions=partitions)

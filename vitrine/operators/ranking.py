@@ -36,17 +36,23 @@ def sequence_number(
 ) -> DataFrame:
     """Add ``name``: row_number() over (partition by ``partition_by`` order by ``order_by``).
 
-    The result has ``df``'s columns plus ``name`` (INT). ``num_partitions``
-    defaults to ``spark.sql.shuffle.partitions``.
+    The result has ``df``'s columns plus ``name`` (INT). Without
+    ``num_partitions`` the range shuffle starts from
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges neighbouring
+    ranges up to its advisory size, so small tables use few tasks; merged
+    ranges stay in order, which is all the numbering needs.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     groups = [F.col(c) for c in partition_by]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [*(g.asc_nulls_first() for g in groups), *order_by]
 
     fixed = df.checkpoint(eager=True)
-    ordered = fixed.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+    if num_partitions:
+        ranged = fixed.repartitionByRange(num_partitions, *sort_key)
+    else:
+        ranged = fixed.repartitionByRange(*sort_key)
+    ordered = ranged.sortWithinPartitions(*sort_key)
     ordered = ordered.checkpoint(eager=True)
 
     positioned = ordered.select(
@@ -69,7 +75,8 @@ def sequence_number(
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
     if not partition_by:
-        # At most one row per range partition: a proven, small bound.
+        # At most one row per range partition (no more than the shuffle
+        # partition count): a proven, small bound.
         offsets = F.broadcast(offsets)
 
     condition = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in group_keys]
