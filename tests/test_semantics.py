@@ -39,6 +39,7 @@ def test_price_tier_bounds_are_strict(spark):
 
 
 def test_name_cleaning_is_narrow(spark):
+    # Made-up customer names for the test.
     names = ["Dra. ANA", " Dr. X", "dr. x", "Dr.X", "ANA-MARIA D'AVILA", "Srta.  LUIZA  melo", None, "Sr.\tJOÃO"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     out = _one(df.select(fx.normalize_name(F.col("n")).alias("c")), "c")
