@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine import functions as fx
 from vitrine.functions.labels import UNKNOWN_LABEL, UNKNOWN_PRODUCT
 from vitrine.operators.ranking import sequence_number
-from vitrine.operators.skew import skew_safe_lookup
+from vitrine.operators.skew import salted_lookup
 from vitrine.operators.conform import conform
 from vitrine.schemas import (
     CUSTOMER_SEGMENTS,
@@ -112,26 +112,27 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def sales_detail(
-    sales: DataFrame, products: DataFrame, segments: DataFrame, balance_hot_keys: bool = False
+    sales: DataFrame,
+    products: DataFrame,
+    segments: DataFrame,
+    hot_products: list | None = None,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """gold.vendas_detalhadas: each silver sale with product name and buyer attributes.
 
     ``segments`` is the customer mart or :func:`customer_totals`: either
     carries the cleaned name, state, region and segment of every registered
     customer, so one join serves all four. Both joins are many-to-one on
-    unique keys, so the row count stays silver's. With ``balance_hot_keys``
-    (the scheduled refresh, where silver sales are stored and measuring key
-    shares reads one column), keys holding a large share of the lines (the
-    walk-in customer, a best-selling product) are salted over several tasks.
+    unique keys, so the row count stays silver's. Sales of ``hot_products``
+    and ``hot_customers`` (keys holding a large share of the lines, such as a
+    best-selling product or the walk-in customer) are salted over several
+    join tasks.
     """
     names = products.select("id_produto", F.col("nome_produto").alias("_nome_produto"))
     buyers = segments.select("id_cliente", "nome_cliente", "estado", "regiao", "segmento_cliente")
-    if balance_hot_keys:
-        sale_id = F.col("id_venda")
-        with_names = skew_safe_lookup(sales, names, "id_produto", sale_id)
-        joined = skew_safe_lookup(with_names, buyers, "id_cliente", sale_id, probe=sales)
-    else:
-        joined = sales.join(names, on="id_produto", how="left").join(buyers, on="id_cliente", how="left")
+    sale_id = F.col("id_venda")
+    with_names = salted_lookup(sales, names, "id_produto", sale_id, hot_products or [])
+    joined = salted_lookup(with_names, buyers, "id_cliente", sale_id, hot_customers or [])
     out = joined.withColumn("nome_produto", fx.label_unknown(F.col("_nome_produto"), UNKNOWN_PRODUCT))
     return conform(out, SALES_DETAIL)
 

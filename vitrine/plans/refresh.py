@@ -23,6 +23,7 @@ from vitrine.operators.rules import (
     failures_from,
     observed,
 )
+from vitrine.operators.skew import hot_keys
 from vitrine.plans import gold, quality, silver
 from vitrine.schemas import GOLD_SCHEMAS, RAW_SCHEMAS
 from vitrine.sources.raw import RAW_TABLES, read_raw
@@ -53,6 +54,7 @@ class StagedRun:
     warnings: dict[str, dict[str, tuple[int, int]]] = field(default_factory=dict)
     violations: list[RuleViolation] = field(default_factory=list)
     rule_rows: list[tuple] = field(default_factory=list)
+    hot: dict[str, list] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         return self.store.read(name, self.staged)
@@ -90,13 +92,19 @@ def _stage_silver_table(run: StagedRun, name: str, df: DataFrame, by_day: bool =
 
 
 def stage_silver(run: StagedRun, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Build the four silver tables in dependency order, recording rule results."""
+    """Build the four silver tables in dependency order, recording rule results.
+
+    The product and buyer IDs that hold a large share of the raw sale lines are
+    measured once here (one column each) and salted in every sales join.
+    """
+    for key in ("id_produto", "id_cliente"):
+        run.hot[key] = hot_keys(bronze["vendas"], key)
     products = _stage_silver_table(run, "produtos", silver.clean_products(bronze["produtos"]))
     customers = _stage_silver_table(run, "clientes", silver.clean_customers(bronze["clientes"]))
     sales = _stage_silver_table(
         run,
         "vendas",
-        silver.clean_sales(bronze["vendas"], products, balance_hot_keys=True),
+        silver.clean_sales(bronze["vendas"], products, hot_products=run.hot["id_produto"]),
         by_day=True,
     )
     quotes = _stage_silver_table(
@@ -120,7 +128,15 @@ def stage_gold(run: StagedRun, tables: dict[str, DataFrame]) -> dict[str, DataFr
     write(
         run.staged,
         "gold.vendas_detalhadas",
-        layout_by_day(gold.sales_detail(sales, products, segments, balance_hot_keys=True)),
+        layout_by_day(
+            gold.sales_detail(
+                sales,
+                products,
+                segments,
+                hot_products=run.hot.get("id_produto"),
+                hot_customers=run.hot.get("id_cliente"),
+            )
+        ),
         partition_by=("data",),
     )
     by_product = run.read("gold.vendas_produtos")

@@ -15,7 +15,7 @@ from vitrine.functions.labels import CHANNELS
 from vitrine.operators.conform import conform
 from vitrine.operators.dedupe import dedupe, latest_per_key
 from vitrine.operators.rules import FAIL, WARN, Rule
-from vitrine.operators.skew import skew_safe_lookup
+from vitrine.operators.skew import salted_lookup
 from vitrine.schemas import SILVER_CUSTOMERS, SILVER_PRODUCTS, SILVER_QUOTES, SILVER_SALES
 from vitrine.sources.states import state_lookup
 
@@ -88,15 +88,14 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return conform(out, SILVER_CUSTOMERS)
 
 
-def clean_sales(raw: DataFrame, products: DataFrame, balance_hot_keys: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, products: DataFrame, hot_products: list | None = None) -> DataFrame:
     """silver.vendas: one row per sale ID with price, revenue, calendar and product flags.
 
-    ``products`` is silver.produtos; an unknown product keeps the sale. With
-    ``balance_hot_keys`` (the scheduled refresh), sales of a product holding a
-    large share of the lines are salted over several join tasks, measured on
-    the raw product column; otherwise the plain join lets Catalyst drop it when
-    no product column is used, and adaptive execution splits skewed partitions.
-    A streaming input always joins directly.
+    ``products`` is silver.produtos; an unknown product keeps the sale. Sales
+    of the ``hot_products`` (product IDs holding a large share of the lines,
+    see :func:`~vitrine.operators.skew.hot_keys`) are salted over several join
+    tasks. Without them the plain join lets Catalyst drop the join when no
+    product column is used, and adaptive execution splits skewed partitions.
     """
     price = fx.to_money(F.col("preco_unitario"))
     parts = fx.calendar_parts(F.col("data_venda"))
@@ -112,8 +111,8 @@ def clean_sales(raw: DataFrame, products: DataFrame, balance_hot_keys: bool = Fa
         fx.line_revenue(F.col("quantidade"), price).alias("receita"),
     )
     created = products.select("id_produto", "data_criacao")
-    if balance_hot_keys and not raw.isStreaming:
-        joined = skew_safe_lookup(sales, created, "id_produto", F.col("id_venda"), probe=raw)
+    if hot_products:
+        joined = salted_lookup(sales, created, "id_produto", F.col("id_venda"), hot_products)
     else:
         joined = sales.join(created, on="id_produto", how="left")
     out = joined.select(
