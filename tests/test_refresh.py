@@ -44,6 +44,9 @@ def test_refresh_publishes_and_reruns_the_same(spark, sf0001):
     assert {n: _sorted(again.read(n)) for n in tables} == tables
     expected = RetailModel(spark, sf0001)
     assert _sorted(again.read("gold.vendas_produtos")) == _sorted(expected.sales_by_product)
+    # The refresh salts hot keys in the sale-detail joins; the rows are the plain join's.
+    assert _sorted(again.read("gold.vendas_detalhadas")) == _sorted(expected.sales_detail)
+    assert _sorted(again.read("silver.vendas")) == _sorted(expected.sales)
     # Descriptions survive storage, and the stored gold schemas are the declared ones.
     schemas = {n: again.schema(f"gold.{n}") for n in GOLD_SCHEMAS}
     assert quality.missing_comments(schemas) == 0

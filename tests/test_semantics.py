@@ -236,3 +236,18 @@ def test_check_semantics(spark):
     with pytest.raises(ck.ChecksFailed) as failure:
         ck.assert_passed(ck.union_all([ck.check_unique(keys, ["k"], "x1"), ck.check_values(segs, "s", ["VIP"], "x2")]))
     assert "x1" in str(failure.value) and "x2" in str(failure.value)
+
+
+def test_ratios_round_half_up_at_exact_boundaries(spark):
+    df = spark.createDataFrame(
+        [(Decimal("100.01"), Decimal("200.00")), (Decimal("3.09"), Decimal("5.15")), (Decimal("89.00"), Decimal("90.00"))],
+        "a decimal(10,2), b decimal(10,2)",
+    )
+    out = df.select(
+        fx.ratio(F.col("a"), F.col("b")).alias("r"), fx.pct_difference(F.col("a"), F.col("b")).alias("p")
+    ).collect()
+    assert [r["r"] for r in out] == [Decimal("0.5001"), Decimal("0.6000"), Decimal("0.9889")]
+    # -49.995 lies exactly between two cents; half up rounds away from zero.
+    assert [r["p"] for r in out] == [Decimal("-50.00"), Decimal("-40.00"), Decimal("-1.11")]
+    zero = spark.createDataFrame([(Decimal("1.00"), Decimal("0.00"))], "a decimal(10,2), b decimal(10,2)")
+    assert zero.select(fx.ratio(F.col("a"), F.col("b")).alias("r")).first()["r"] is None
