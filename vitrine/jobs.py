@@ -70,70 +70,85 @@ def clean_competitor_prices(spark: SparkSession, source: str) -> DataFrame:
 
 # -------------------------------------------------------------------- gold
 def sales_by_time(spark: SparkSession, source: str) -> DataFrame:
+    """Time mart: sales, items, revenue and exact distinct buyers per day, hour and channel."""
     return _model(spark, source).sales_by_time
 
 
 def sales_by_product(spark: SparkSession, source: str) -> DataFrame:
+    """Product mart: totals, average ticket, overall and in-category revenue rank per sold product."""
     return _model(spark, source).sales_by_product
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Customer mart: purchases, revenue, ticket, segment, rank and purchase dates per customer."""
     return _model(spark, source).customer_segments
 
 
 def sales_detail(spark: SparkSession, source: str) -> DataFrame:
+    """Sale-level star join: each silver sale with product name, buyer name, state, region and segment."""
     return _model(spark, source).sales_detail
 
 
 def price_competitiveness(spark: SparkSession, source: str) -> DataFrame:
+    """Pricing mart: our price against competitor mean, min and max, gaps, class and sales."""
     return _model(spark, source).price_competitiveness
 
 
 # ----------------------------------------------------------------- audits
 def bronze_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
+    """Repeated keys and exact copies in the four raw tables, before cleaning."""
     m = _model(spark, source)
     return audits.bronze_duplicate_report({t: m.raw(t) for t in RAW_TABLES})
 
 
 def superseded_quotes(spark: SparkSession, source: str) -> DataFrame:
+    """Raw competitor quotes that cleaning discards: earlier collections and extra copies."""
     return audits.superseded_quotes(_model(spark, source).raw("preco_competidores"))
 
 
 def unregistered_product_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Sales figures per product ID whose sales are flagged as not registered, to fix the catalogue."""
     m = _model(spark, source)
     return audits.unregistered_product_sales(m.sales, m.products)
 
 
 def sales_before_registration(spark: SparkSession, source: str) -> DataFrame:
+    """Sales made strictly before their product's registration, with the lead in days."""
     m = _model(spark, source)
     return audits.sales_before_registration(m.sales, m.products)
 
 
 def suspicious_quotes(spark: SparkSession, source: str) -> DataFrame:
+    """Competitor quotes under 60% of our price, with our price and the ratio."""
     m = _model(spark, source)
     return audits.suspicious_quotes(m.quotes, m.products)
 
 
 def orphan_quotes(spark: SparkSession, source: str) -> DataFrame:
+    """Competitor quotes for product IDs missing from the catalogue."""
     m = _model(spark, source)
     return audits.orphan_quotes(m.quotes, m.products)
 
 
 def customers_without_purchases(spark: SparkSession, source: str) -> DataFrame:
+    """Registered customers who never bought."""
     m = _model(spark, source)
     return audits.customers_without_purchases(m.customer_segments, m.customers)
 
 
 def unknown_customer_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Sales figures per buyer ID missing from the customer register."""
     m = _model(spark, source)
     return audits.unknown_customer_sales(m.sales, m.customers)
 
 
 def customer_name_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Customers whose cleaned name differs from the typed one, and whether a title was removed."""
     return audits.customer_name_audit(_model(spark, source).customers)
 
 
 def rule_violation_counts(spark: SparkSession, source: str) -> DataFrame:
+    """False and NULL counts of every named rule on the four silver tables, without failing."""
     m = _model(spark, source)
     return audits.rule_violation_counts({t: m.silver_table(t) for t in RAW_TABLES})
 
@@ -148,28 +163,34 @@ def _gold(m: RetailModel) -> dict[str, DataFrame]:
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Key uniqueness of four silver and three gold tables, as PASS/FAIL rows."""
     m = _model(spark, source)
     return quality.check_unique_keys(_silver(m), _gold(m))
 
 
 def check_revenue_formula(spark: SparkSession, source: str) -> DataFrame:
+    """Silver sales whose revenue is not quantity times unit price."""
     return quality.check_revenue_formula(_model(spark, source).sales)
 
 
 def check_unregistered_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Sales of unregistered products must stay strictly under 1% of silver sales."""
     return quality.check_unregistered_rate(_model(spark, source).sales)
 
 
 def check_revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue of four gold marts against silver revenue."""
     m = _model(spark, source)
     return quality.check_revenue_reconciliation(m.sales, _gold(m))
 
 
 def check_segment_values(spark: SparkSession, source: str) -> DataFrame:
+    """Segment labels are valid and no VIP is under the revenue floor."""
     return quality.check_segment_values(_model(spark, source).customer_segments)
 
 
 def check_detail_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Sale detail has one row per silver sale, each with a segment and a region."""
     m = _model(spark, source)
     return quality.check_detail_rows(m.sales_detail, m.sales)
 
@@ -210,64 +231,77 @@ def quality_report(spark: SparkSession, source: str, target: str | None = None)
 
 
 def headline_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """One row of headline figures across the marts, to compare a refresh with known values."""
     m = _model(spark, source)
     return quality.headline_numbers(m.sales, m.customer_segments, m.price_competitiveness)
 
 
 # ---------------------------------------------------------------- reports
 def sales_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """Commercial dashboard counters: revenue, sales, e-commerce and store sales."""
     return reports.sales_kpis(_model(spark, source).sales_by_time)
 
 
 def revenue_by_channel(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per sales channel."""
     return reports.revenue_by_channel(_model(spark, source).sales_by_time)
 
 
 def revenue_by_weekday(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per weekday name."""
     return reports.revenue_by_weekday(_model(spark, source).sales_by_time)
 
 
 def revenue_by_date(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per calendar day with sales."""
     return reports.revenue_by_date(_model(spark, source).sales_by_time)
 
 
 def revenue_by_hour(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per hour of day."""
     return reports.revenue_by_hour(_model(spark, source).sales_by_time)
 
 
 def top_products(spark: SparkSession, source: str, k: int | None = 15) -> DataFrame:
+    """The k (default 15) highest-revenue products with their sales figures."""
     return reports.top_products(_model(spark, source).sales_by_product, k)
 
 
 def revenue_by_category_top(spark: SparkSession, source: str, k: int | None = 15) -> DataFrame:
+    """Revenue per category over the top-k products only, as the dashboard chart counts it."""
     return reports.revenue_by_category_top(_model(spark, source).sales_by_product, k)
 
 
 def top_products_per_category(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    """The k best-selling products by revenue inside each category."""
     return reports.top_products_per_category(_model(spark, source).sales_by_product, k)
 
 
 def filter_channels(
     spark: SparkSession, source: str, canais: Iterable[str] | None = None
 ) -> DataFrame:
+    """The time mart under the multi-select channel filter (empty keeps all rows)."""
     return reports.filter_channels(_model(spark, source).sales_by_time, canais)
 
 
 def filter_dates(
     spark: SparkSession, source: str, inicio: dt.date | None = None, fim: dt.date | None = None
 ) -> DataFrame:
+    """The time mart under the inclusive date-range filter."""
     return reports.filter_dates(_model(spark, source).sales_by_time, inicio, fim)
 
 
 def channel_filter_options(
     spark: SparkSession, source: str, inicio: dt.date | None = None, fim: dt.date | None = None
 ) -> DataFrame:
+    """Every channel the filter offers, with its row count under the date filter."""
     return reports.channel_filter_options(_model(spark, source).sales_by_time, inicio, fim)
 
 
 def date_filter_options(
     spark: SparkSession, source: str, canais: Iterable[str] | None = None
 ) -> DataFrame:
+    """Every date the filter offers, with its row count under the channel filter."""
     return reports.date_filter_options(_model(spark, source).sales_by_time, canais)
 
 
@@ -278,82 +312,101 @@ def filtered_revenue_by_date(
     inicio: dt.date | None = None,
     fim: dt.date | None = None,
 ) -> DataFrame:
+    """Daily revenue, sales and items with both dashboard filters applied."""
     return reports.filtered_revenue_by_date(_model(spark, source).sales_by_time, canais, inicio, fim)
 
 
 def price_tier_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue size, sales and revenue per price tier."""
     m = _model(spark, source)
     return reports.price_tier_counts(m.products, m.sales)
 
 
 def revenue_by_state_channel(spark: SparkSession, source: str) -> DataFrame:
+    """Sales, items, revenue and distinct buyers per customer state and channel."""
     return reports.revenue_by_state_channel(_model(spark, source).sales_detail)
 
 
 def revenue_by_segment_channel(spark: SparkSession, source: str) -> DataFrame:
+    """Sales, revenue and distinct buyers per segment, channel and month."""
     return reports.revenue_by_segment_channel(_model(spark, source).sales_detail)
 
 
 def daily_unique_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Exact distinct buyers per day and channel, plus an all-channel row per day."""
     return reports.daily_unique_customers(_model(spark, source).sales)
 
 
 def pricing_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """Pricing dashboard counters: products analysed, dearer than all, cheaper than all, suspicious."""
     return reports.pricing_kpis(_model(spark, source).price_competitiveness)
 
 
 def price_position_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Products per price-position class."""
     return reports.price_position_counts(_model(spark, source).price_competitiveness)
 
 
 def price_gap_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Mean percentage gap to the competitor mean, per category."""
     return reports.price_gap_by_category(_model(spark, source).price_competitiveness)
 
 
 def price_position_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Products per category and price-position class."""
     return reports.price_position_by_category(_model(spark, source).price_competitiveness)
 
 
 def most_overpriced(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+    """The k (default 20) products furthest above the competitor mean."""
     return reports.most_overpriced(_model(spark, source).price_competitiveness, k)
 
 
 def suspicious_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products with a suspicious quote and how many of their quotes are suspicious."""
     m = _model(spark, source)
     return reports.suspicious_products(m.price_competitiveness, m.quotes)
 
 
 def competitor_price_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per competitor: products quoted, cheaper/dearer/equal quotes, suspicious quotes, mean ratio."""
     m = _model(spark, source)
     return reports.competitor_price_summary(m.quotes, m.products)
 
 
 def customer_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """Customer dashboard counters: customers, VIPs, overall ticket and the largest customer."""
     return reports.customer_kpis(_model(spark, source).customer_segments)
 
 
 def segment_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Customers and revenue per segment."""
     return reports.segment_counts(_model(spark, source).customer_segments)
 
 
 def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
+    """Customer revenue and customers per region."""
     return reports.revenue_by_region(_model(spark, source).customer_segments)
 
 
 def top_customers(spark: SparkSession, source: str, k: int | None = 10) -> DataFrame:
+    """The k (default 10) highest-revenue customers."""
     return reports.top_customers(_model(spark, source).customer_segments, k)
 
 
 def customer_detail(spark: SparkSession, source: str) -> DataFrame:
+    """One row per customer in revenue-rank order."""
     return reports.customer_detail(_model(spark, source).customer_segments)
 
 
 # ------------------------------------------------------- stored-table jobs
 def ingest_bronze(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy the four raw tables unchanged into bronze after checking their schemas."""
     return refresh.ingest_bronze(spark, source, _target(spark, target, "bronze"))
 
 
 def refresh_all(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The scheduled job: bronze, silver, gold and checks, published only when all pass."""
     return refresh.refresh(spark, source, _target(spark, target, "refresh"))
 
 
@@ -377,10 +430,12 @@ def sale_detail_for_dates(
 
 
 def approx_daily_unique_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Per day: exact sales and revenue, and an estimate of distinct buyers (within 5%)."""
     return reports.approx_daily_unique_customers(_model(spark, source).sales)
 
 
 def approx_unique_customers_by_time(spark: SparkSession, source: str) -> DataFrame:
+    """The time mart with an estimated distinct-buyer count per group."""
     return reports.approx_unique_customers_by_time(_model(spark, source).sales)
 
 
@@ -429,19 +484,23 @@ def stream_latest_quotes(spark: SparkSession, source: str, target: str | None =
 
 # ---------------------------------------------------------- added reports
 def customer_recency(spark: SparkSession, source: str) -> DataFrame:
+    """Per registered customer: last purchase, days since it, purchases in the last 30 and 90 days."""
     m = _model(spark, source)
     return reports.customer_recency(gold.customer_totals(m.customers, m.sales), m.sales)
 
 
 def channel_mix_by_product(spark: SparkSession, source: str) -> DataFrame:
+    """Per sold product: revenue online and in stores, and the online share."""
     m = _model(spark, source)
     return reports.channel_mix_by_product(m.sales, m.products)
 
 
 def competitor_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per category and competitor: catalogue size, products quoted and the share quoted."""
     m = _model(spark, source)
     return reports.competitor_coverage(m.products, m.quotes)
 
 
 def repeat_purchase_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Per first-purchase month: buyers and the share who buy again within 30, 60 and 90 days."""
     return reports.repeat_purchase_rate(_model(spark, source).sales)
