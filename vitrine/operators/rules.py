@@ -100,13 +100,17 @@ def count_rows(values: dict[str, int], rules: Sequence[Rule], table: str) -> lis
     ]
 
 
+def rule_values(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
+    """The false and NULL counts of ``rules`` on ``df`` from one aggregate pass (one row)."""
+    return df.agg(*_metrics(rules)).collect()[0].asDict()
+
+
 def enforce(df: DataFrame, rules: Sequence[Rule], table: str) -> dict[str, tuple[int, int]]:
     """Evaluate ``rules`` on ``df``; raise :class:`RuleViolation` if a fail rule breaks.
 
     Returns the warn-rule counts. Only the one-row aggregate reaches the driver.
     """
-    row = df.agg(*_metrics(rules)).collect()[0].asDict()
-    failed, warned = failures_from(row, rules)
+    failed, warned = failures_from(rule_values(df, rules), rules)
     if failed:
         raise RuleViolation(table, failed)
     return warned

@@ -56,7 +56,11 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     Unsold products are absent; each unknown product ID is its own row,
     labelled as unregistered, and unknown products share one category label.
     """
-    totals = product_totals(sales)
+    return product_mart(product_totals(sales), products)
+
+
+def product_mart(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product mart from per-product (total_vendas, itens_vendidos, receita) totals."""
     names = products.select("id_produto", "nome_produto", "categoria", "marca")
     joined = totals.join(names, on="id_produto", how="left").select(
         "id_produto",
