@@ -42,3 +42,26 @@ def test_filters_with_parameters(spark, sf0001):
             want[r["data"]][1] += r["total_vendas"]
             want[r["data"]][2] += r["itens_vendidos"]
     assert {r["data"]: [r["receita"], r["total_vendas"], r["itens_vendidos"]] for r in daily} == dict(want)
+
+
+def test_top_k_parameters(spark, sf0001):
+    products = jobs.sales_by_product(spark, sf0001).collect()
+    for k in (1, 5, 1000):
+        got = {r["id_produto"] for r in jobs.top_products(spark, sf0001, k).collect()}
+        assert got == {r["id_produto"] for r in products if r["ranking_receita"] <= k}
+        per_cat = jobs.top_products_per_category(spark, sf0001, k).collect()
+        counts = Counter(r["categoria"] for r in per_cat)
+        sizes = Counter(r["categoria"] for r in products)
+        assert counts == {c: min(k, n) for c, n in sizes.items()}
+    customers = jobs.customer_segments(spark, sf0001).collect()
+    top3 = jobs.top_customers(spark, sf0001, 3).collect()
+    assert [r["id_cliente"] for r in sorted(top3, key=lambda r: r["ranking_receita"])] == [
+        r["id_cliente"] for r in sorted(customers, key=lambda r: (-r["receita"], r["id_cliente"]))[:3]
+    ]
+    prices = jobs.price_competitiveness(spark, sf0001).collect()
+    over = sorted(
+        (r for r in prices if r["diferenca_pct_vs_media"] is not None and r["diferenca_pct_vs_media"] > 0),
+        key=lambda r: (-r["diferenca_pct_vs_media"], r["id_produto"]),
+    )[:4]
+    got = jobs.most_overpriced(spark, sf0001, 4).collect()
+    assert [(r["posicao"], r["id_produto"]) for r in got] == [(i + 1, r["id_produto"]) for i, r in enumerate(over)]
