@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests import builders as b
 from vitrine import functions as fx
 from vitrine.operators import checks as ck
-from vitrine.plans import gold, quality, silver
+from vitrine.operators.rules import rule_counts
+from vitrine.plans import gold, quality, reports, silver
 from vitrine.plans.model import RetailModel
+from vitrine.schemas import CUSTOMER_SEGMENTS, PRICE_COMPETITIVENESS, SALES_BY_TIME
 
 
 def _one(df, col):
@@ -59,8 +61,6 @@ def test_state_codes_upper_case_only(spark):
 
 
 def quality_rule_counts(df, table):
-    from vitrine.operators.rules import rule_counts
-
     return rule_counts(df, silver.RULES[table], table).collect()
 
 
@@ -251,3 +251,15 @@ def test_ratios_round_half_up_at_exact_boundaries(spark):
     assert [r["p"] for r in out] == [Decimal("-50.00"), Decimal("-40.00"), Decimal("-1.11")]
     zero = spark.createDataFrame([(Decimal("1.00"), Decimal("0.00"))], "a decimal(10,2), b decimal(10,2)")
     assert zero.select(fx.ratio(F.col("a"), F.col("b")).alias("r")).first()["r"] is None
+
+
+def test_kpis_over_empty_inputs(spark):
+    kpis = reports.sales_kpis(spark.createDataFrame([], SALES_BY_TIME)).first()
+    assert (kpis["receita_total"], kpis["total_vendas"], kpis["vendas_ecommerce"], kpis["vendas_loja_fisica"]) == (
+        Decimal("0.00"), 0, 0, 0
+    )
+    customers = reports.customer_kpis(spark.createDataFrame([], CUSTOMER_SEGMENTS)).first()
+    assert (customers["total_clientes"], customers["clientes_vip"], customers["ticket_medio"]) == (0, 0, None)
+    assert customers["maior_cliente"] is None
+    pricing = reports.pricing_kpis(spark.createDataFrame([], PRICE_COMPETITIVENESS)).first()
+    assert tuple(pricing) == (0, 0, 0, 0)
