@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = groups.join(chosen, F.col("node") == F.col("set_key")).select("node", "component", "first")
     firsts = linked.groupBy(F.col("component").alias("_group")).agg(F.min("first").alias("group_first"))
     regrouped = linked.join(firsts, F.col("component") == F.col("_group")).select("node", "group_first")
-    resolved = (
+    # Stored, so that the join below shuffles both of its sides and Spark can split a set with many copies.
+    resolved = cut_lineage(
         chosen.join(regrouped, F.col("set_key") == F.col("node"), "left")
         .select(F.col("set_key").alias("_set"), F.coalesce("group_first", "first").alias("first"))
     )
