@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import boilerplate, decontamination, packing, quality, secret_scan, sharding, toxicity, url_filter
 from vitrine.llm.common import fold
 from vitrine.llm.near_duplicates import near_duplicates
+from vitrine.llm.search import search
 
 #: Scores from which a document counts as good, or as toxic.
 QUALITY_THRESHOLD = 0.7
@@ -85,6 +86,12 @@ def drop_site_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def search_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The ten best documents for each query; every fiftieth document, by its ID, is a query with its whole text."""
+    docs = read(spark, source, "documents")
+    return search(docs, docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
 def scan_secrets(spark: SparkSession, source: str) -> DataFrame:
     """The secrets of every document: counts of the known forms, and where all of them are."""
     known = F.filter("found", lambda s: s["kind"] != "random")
