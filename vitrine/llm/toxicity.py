@@ -190,7 +190,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityM
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.min(label).alias("_label"))
     )
-    counted = docs.select("doc_id", "text").where(fold() != 3).join(known, F.col("doc_id") == F.col("_id"))
+    # Labels grow with the corpus, so they are never broadcast.
+    counted = docs.select("doc_id", "text").where(fold() != 3).join(known.hint("merge"), F.col("doc_id") == F.col("_id"))
     counts = count_sequences(counted, "_label").toPandas()
     table = contrast(*(counts[c].to_numpy(np.int64) for c in ("code", "toxic", "n")))
     model = ToxicityModel(docs.sparkSession, table)
