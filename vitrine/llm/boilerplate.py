@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.common import cut_lineage
+
+
+#: Line keys (8 bytes each) up to which all hosts' boilerplate is sent to every task.
+BROADCAST_KEYS = 1_000_000
+
 
 def _line_keys(text: str) -> Column:
     """A 64-bit key of each line without outer spaces; 0 for a blank line."""
@@ -53,9 +59,12 @@ def drop_boilerplate(
     with an empty text. Null texts stay null; rows without a host are one host of
     their own. Repeated rows count as pages of their own.
     """
-    frequent = boilerplate_lines(docs, host, text, ratio, min_pages).select(
-        F.struct(F.col("host"), F.col("keys")).alias("_boilerplate")
+    frequent = cut_lineage(
+        boilerplate_lines(docs, host, text, ratio, min_pages).select(F.struct("host", "keys").alias("_boilerplate"))
     )
+    # Sent to the texts where it is small; beyond that both sides shuffle by host.
+    if (frequent.agg(F.sum(F.size("_boilerplate.keys"))).first()[0] or 0) <= BROADCAST_KEYS:
+        frequent = F.broadcast(frequent)
     found = F.col("_boilerplate.keys")
     kept = F.filter(
         F.split(F.col(text), "\n"), lambda line: ~F.array_contains(found, F.xxhash64(F.trim(line))) | (F.trim(line) == "")
