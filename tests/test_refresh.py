@@ -84,7 +84,7 @@ def test_failed_check_names_every_failure(spark, sf0001):
     message = str(failure.value)
     assert "gold.clientes_segmentacao - receita = silver.vendas" in message
     assert "gold.vendas_detalhadas - toda venda com segmento e região" in message
-    assert TableStore(spark, target).tables() == {}
+    assert set(TableStore(spark, target).tables()) == {refresh.LAST_REPORT}
 
 
 def test_ingest_checks_schema_before_writing(spark, sf0001):

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.checks import assert_passed
 from vitrine.operators.rules import RuleViolation, failures_from, observed
-from vitrine.plans import audits, gold, incremental, quality, refresh, reports
+from vitrine.plans import audits, incremental, quality, refresh, reports
 from vitrine.plans.model import RetailModel
 from vitrine.plans.silver import RULES
-from vitrine.schemas import GOLD_SCHEMAS, RAW_SALES
+from vitrine.schemas import GOLD_SCHEMAS
 from vitrine.session import scratch_path
 from vitrine.sources.raw import RAW_TABLES, raw_path
 from vitrine.sources.store import TableStore
@@ -47,51 +47,61 @@ def _validated(model: RetailModel, name: str) -> DataFrame:
     return fixed
 
 
+def _stored_silver(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
+    table = _model(spark, source).silver_table(name)
+    return refresh.store_silver(spark, _target(spark, target, "silver"), name, table)
+
+
+def _stored_mart(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
+    table = _model(spark, source).gold_table(name)
+    return refresh.store_gold(spark, _target(spark, target, "gold"), name, table)
+
+
 # ------------------------------------------------------------------ silver
-def clean_products(spark: SparkSession, source: str) -> DataFrame:
-    """silver.produtos, after its fail rules pass (raises RuleViolation otherwise)."""
-    return _validated(_model(spark, source), "produtos")
+def clean_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write silver.produtos if its fail rules pass (raises RuleViolation otherwise) and read it back."""
+    return _stored_silver(spark, source, target, "produtos")
 
 
-def clean_customers(spark: SparkSession, source: str) -> DataFrame:
-    """silver.clientes, after its fail rules pass."""
-    return _validated(_model(spark, source), "clientes")
+def clean_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write silver.clientes if its fail rules pass and read it back."""
+    return _stored_silver(spark, source, target, "clientes")
 
 
-def clean_sales(spark: SparkSession, source: str) -> DataFrame:
-    """silver.vendas, after its fail rules pass; warn rules are only counted."""
-    return _validated(_model(spark, source), "vendas")
+def clean_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write silver.vendas if its fail rules pass and read it back; warn rules are counted in reports.regras."""
+    return _stored_silver(spark, source, target, "vendas")
 
 
-def clean_competitor_prices(spark: SparkSession, source: str) -> DataFrame:
-    """silver.preco_competidores, after its fail rules pass."""
-    return _validated(_model(spark, source), "preco_competidores")
+def clean_competitor_prices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write silver.preco_competidores if its fail rules pass and read it back."""
+    return _stored_silver(spark, source, target, "preco_competidores")
 
 
 # -------------------------------------------------------------------- gold
-def sales_by_time(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Time mart: sales, items, revenue and exact distinct buyers per day, hour and channel."""
-    return _model(spark, source).sales_by_time
+    return _stored_mart(spark, source, target, "vendas_temporais")
 
 
-def sales_by_product(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_product(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Product mart: totals, average ticket, overall and in-category revenue rank per sold product."""
-    return _model(spark, source).sales_by_product
+    return _stored_mart(spark, source, target, "vendas_produtos")
 
 
-def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customer mart: purchases, revenue, ticket, segment, rank and purchase dates per customer."""
-    return _model(spark, source).customer_segments
+    return _stored_mart(spark, source, target, "clientes_segmentacao")
 
 
-def sales_detail(spark: SparkSession, source: str) -> DataFrame:
+def sales_detail(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sale-level star join: each silver sale with product name, buyer name, state, region and segment."""
-    return _model(spark, source).sales_detail
+    return _stored_mart(spark, source, target, "vendas_detalhadas")
 
 
-def price_competitiveness(spark: SparkSession, source: str) -> DataFrame:
+def price_competitiveness(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Pricing mart: our price against competitor mean, min and max, gaps, class and sales."""
-    return _model(spark, source).price_competitiveness
+    return _stored_mart(spark, source, target, "precos_competitividade")
 
 
 # ----------------------------------------------------------------- audits
@@ -133,7 +143,7 @@ def orphan_quotes(spark: SparkSession, source: str) -> DataFrame:
 def customers_without_purchases(spark: SparkSession, source: str) -> DataFrame:
     """Registered customers who never bought."""
     m = _model(spark, source)
-    return audits.customers_without_purchases(m.customer_segments, m.customers)
+    return audits.customers_without_purchases(m.customer_totals, m.customers)
 
 
 def unknown_customer_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -159,7 +169,9 @@ def _silver(m: RetailModel) -> dict[str, DataFrame]:
 
 
 def _gold(m: RetailModel) -> dict[str, DataFrame]:
-    return {t: m.gold_table(t) for t in GOLD_SCHEMAS}
+    """The gold tables without ranks, which no check of keys or totals needs."""
+    unranked = {"vendas_produtos": m.product_figures, "clientes_segmentacao": m.customer_totals}
+    return {t: unranked[t] if t in unranked else m.gold_table(t) for t in GOLD_SCHEMAS}
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -186,7 +198,7 @@ def check_revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 def check_segment_values(spark: SparkSession, source: str) -> DataFrame:
     """Segment labels are valid and no VIP is under the revenue floor."""
-    return quality.check_segment_values(_model(spark, source).customer_segments)
+    return quality.check_segment_values(_model(spark, source).customer_totals)
 
 
 def check_detail_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -233,7 +245,7 @@ def quality_report(spark: SparkSession, source: str, target: str | None = None)
 def headline_numbers(spark: SparkSession, source: str) -> DataFrame:
     """One row of headline figures across the marts, to compare a refresh with known values."""
     m = _model(spark, source)
-    return quality.headline_numbers(m.sales, m.customer_segments, m.price_competitiveness)
+    return quality.headline_numbers(m.sales, m.customer_totals, m.price_competitiveness)
 
 
 # ---------------------------------------------------------------- reports
@@ -264,12 +276,12 @@ def revenue_by_hour(spark: SparkSession, source: str) -> DataFrame:
 
 def top_products(spark: SparkSession, source: str, k: int | None = 15) -> DataFrame:
     """The k (default 15) highest-revenue products with their sales figures."""
-    return reports.top_products(_model(spark, source).sales_by_product, k)
+    return reports.top_products(_model(spark, source).first_products(k), k)
 
 
 def revenue_by_category_top(spark: SparkSession, source: str, k: int | None = 15) -> DataFrame:
     """Revenue per category over the top-k products only, as the dashboard chart counts it."""
-    return reports.revenue_by_category_top(_model(spark, source).sales_by_product, k)
+    return reports.revenue_by_category_top(_model(spark, source).first_products(k), k)
 
 
 def top_products_per_category(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
@@ -324,12 +336,14 @@ def price_tier_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_by_state_channel(spark: SparkSession, source: str) -> DataFrame:
     """Sales, items, revenue and distinct buyers per customer state and channel."""
-    return reports.revenue_by_state_channel(_model(spark, source).sales_detail)
+    m = _model(spark, source)
+    return reports.revenue_by_state_channel(m.sales, m.customers)
 
 
 def revenue_by_segment_channel(spark: SparkSession, source: str) -> DataFrame:
     """Sales, revenue and distinct buyers per segment, channel and month."""
-    return reports.revenue_by_segment_channel(_model(spark, source).sales_detail)
+    m = _model(spark, source)
+    return reports.revenue_by_segment_channel(m.sales, m.customer_totals)
 
 
 def daily_unique_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -376,22 +390,22 @@ def competitor_price_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Customer dashboard counters: customers, VIPs, overall ticket and the largest customer."""
-    return reports.customer_kpis(_model(spark, source).customer_segments)
+    return reports.customer_kpis(_model(spark, source).customer_totals)
 
 
 def segment_counts(spark: SparkSession, source: str) -> DataFrame:
     """Customers and revenue per segment."""
-    return reports.segment_counts(_model(spark, source).customer_segments)
+    return reports.segment_counts(_model(spark, source).customer_totals)
 
 
 def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
     """Customer revenue and customers per region."""
-    return reports.revenue_by_region(_model(spark, source).customer_segments)
+    return reports.revenue_by_region(_model(spark, source).customer_totals)
 
 
 def top_customers(spark: SparkSession, source: str, k: int | None = 10) -> DataFrame:
     """The k (default 10) highest-revenue customers."""
-    return reports.top_customers(_model(spark, source).customer_segments, k)
+    return reports.top_customers(_model(spark, source).first_customers(k), k)
 
 
 def customer_detail(spark: SparkSession, source: str) -> DataFrame:
@@ -447,11 +461,10 @@ def _await(query) -> None:
 
 
 def stream_ingest_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Stream the raw sale lines into bronze and read the bronze folder back."""
+    """Stream the raw sale lines into bronze.vendas and read the stored table back."""
     root = _target(spark, target, "stream-ingest")
-    bronze = f"{root}/bronze/vendas"
-    _await(streams.ingest_sales(spark, raw_path(source, "vendas"), bronze, f"{root}/_progress/ingest"))
-    return spark.read.schema(RAW_SALES).parquet(bronze)
+    _await(streams.ingest_sales(spark, raw_path(source, "vendas"), root, f"{root}/_progress/ingest"))
+    return TableStore(spark, root).read("bronze.vendas")
 
 
 def stream_clean_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -486,7 +499,7 @@ def stream_latest_quotes(spark: SparkSession, source: str, target: str | None =
 def customer_recency(spark: SparkSession, source: str) -> DataFrame:
     """Per registered customer: last purchase, days since it, purchases in the last 30 and 90 days."""
     m = _model(spark, source)
-    return reports.customer_recency(gold.customer_totals(m.customers, m.sales), m.sales)
+    return reports.customer_recency(m.customer_totals, m.sales)
 
 
 def channel_mix_by_product(spark: SparkSession, source: str) -> DataFrame:

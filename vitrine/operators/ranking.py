@@ -87,6 +87,16 @@ def sequence_number(
     )
 
 
+def first_ranked(df: DataFrame, order_by: Sequence[Column], name: str, k: int | None) -> DataFrame:
+    """The first ``k`` rows in order with their number in ``name``; every row when ``k`` is None.
+
+    Spark keeps only the best k rows of each task, so the table is not sorted.
+    """
+    if k is None:
+        return sequence_number(df, order_by, name)
+    return df.orderBy(*order_by).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
+
+
 def top_ranked(df: DataFrame, rank_col: str, k: int | None) -> DataFrame:
     """Rows whose stored rank is at most ``k``; ``k=None`` keeps every row."""
     return df if k is None else df.where(F.col(rank_col) <= k)

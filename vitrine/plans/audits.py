@@ -153,16 +153,13 @@ def customers_without_purchases(segments: DataFrame, customers: DataFrame) -> Da
 
 def unknown_customer_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buyer ID missing from the customer register: sales, revenue, first and last."""
-    return (
-        sales.join(customers.select("id_cliente"), on="id_cliente", how="left_anti")
-        .groupBy("id_cliente")
-        .agg(
-            F.count(F.lit(1)).alias("vendas"),
-            F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
-            F.min("data_venda").alias("primeira_venda"),
-            F.max("data_venda").alias("ultima_venda"),
-        )
+    per_buyer = sales.groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("vendas"),
+        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
+        F.min("data_venda").alias("primeira_venda"),
+        F.max("data_venda").alias("ultima_venda"),
     )
+    return per_buyer.join(customers.select("id_cliente"), on="id_cliente", how="left_anti")
 
 
 def customer_name_audit(customers: DataFrame) -> DataFrame:

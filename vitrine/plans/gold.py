@@ -61,8 +61,16 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_mart(totals: DataFrame, products: DataFrame) -> DataFrame:
     """The product mart from per-product (total_vendas, itens_vendidos, receita) totals."""
+    order = [F.desc("receita"), F.asc("id_produto")]
+    ranked = sequence_number(product_figures(totals, products), order, "ranking_receita")
+    ranked = sequence_number(ranked, order, "ranking_na_categoria", partition_by=["categoria"])
+    return conform(ranked, SALES_BY_PRODUCT)
+
+
+def product_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product mart without its ranks."""
     names = products.select("id_produto", "nome_produto", "categoria", "marca")
-    joined = totals.join(names, on="id_produto", how="left").select(
+    return totals.join(names, on="id_produto", how="left").select(
         "id_produto",
         fx.label_unknown(F.col("nome_produto"), UNKNOWN_PRODUCT).alias("nome_produto"),
         fx.label_unknown(F.col("categoria"), UNKNOWN_LABEL).alias("categoria"),
@@ -72,10 +80,16 @@ def product_mart(totals: DataFrame, products: DataFrame) -> DataFrame:
         "receita",
         fx.average_ticket(F.col("receita"), F.col("total_vendas")).alias("ticket_medio"),
     )
-    order = [F.desc("receita"), F.asc("id_produto")]
-    ranked = sequence_number(joined, order, "ranking_receita")
-    ranked = sequence_number(ranked, order, "ranking_na_categoria", partition_by=["categoria"])
-    return conform(ranked, SALES_BY_PRODUCT)
+
+
+def purchases_by_customer(sales: DataFrame) -> DataFrame:
+    """Purchases, revenue and first and last purchase per buyer ID in ``sales``."""
+    return sales.groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("total_compras"),
+        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
+        F.min("data_venda").alias("primeira_compra"),
+        F.max("data_venda").alias("ultima_compra"),
+    )
 
 
 def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -84,12 +98,11 @@ def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
     Customers without sales get 0 purchases, 0.00 revenue and ticket and NULL
     purchase times; sales of unregistered customers are left out.
     """
-    totals = sales.groupBy("id_cliente").agg(
-        F.count(F.lit(1)).alias("total_compras"),
-        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
-        F.min("data_venda").alias("primeira_compra"),
-        F.max("data_venda").alias("ultima_compra"),
-    )
+    return customer_figures(customers, purchases_by_customer(sales))
+
+
+def customer_figures(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`customer_totals` from the :func:`purchases_by_customer` of all sales."""
     people = customers.select("id_cliente", "nome_cliente", "estado", "nome_estado", "regiao")
     revenue = F.coalesce(F.col("receita"), F.lit(0).cast(MONEY_TOTAL))
     purchases = F.coalesce(F.col("total_compras"), F.lit(0).cast("bigint"))
@@ -110,8 +123,12 @@ def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """gold.clientes_segmentacao: :func:`customer_totals` plus the global revenue rank."""
-    joined = customer_totals(customers, sales)
-    ranked = sequence_number(joined, [F.desc("receita"), F.asc("id_cliente")], "ranking_receita")
+    return customer_mart(customer_totals(customers, sales))
+
+
+def customer_mart(totals: DataFrame) -> DataFrame:
+    """The customer mart from :func:`customer_totals`."""
+    ranked = sequence_number(totals, [F.desc("receita"), F.asc("id_cliente")], "ranking_receita")
     return conform(ranked, CUSTOMER_SEGMENTS)
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.operators.ranking import first_ranked
 from vitrine.plans import gold, silver
 from vitrine.sources.raw import RAW_TABLES, read_raw
 
@@ -75,11 +77,27 @@ class RetailModel:
     def customer_segments(self) -> DataFrame:
         return gold.customer_segments(self.customers, self.sales)
 
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        """The customer mart without its rank."""
+        return gold.customer_totals(self.customers, self.sales)
+
+    @cached_property
+    def product_figures(self) -> DataFrame:
+        """The product mart without its ranks."""
+        return gold.product_figures(gold.product_totals(self.sales), self.products)
+
+    def first_customers(self, k: int | None) -> DataFrame:
+        """The k customers of highest revenue, ranked; all when k is None."""
+        return first_ranked(self.customer_totals, [F.desc("receita"), F.asc("id_cliente")], "ranking_receita", k)
+
+    def first_products(self, k: int | None) -> DataFrame:
+        """The k products of highest revenue, ranked; all when k is None."""
+        return first_ranked(self.product_figures, [F.desc("receita"), F.asc("id_produto")], "ranking_receita", k)
+
     @cached_property
     def sales_detail(self) -> DataFrame:
-        return gold.sales_detail(
-            self.sales, self.products, gold.customer_totals(self.customers, self.sales)
-        )
+        return gold.sales_detail(self.sales, self.products, self.customer_totals)
 
     @cached_property
     def price_competitiveness(self) -> DataFrame:

@@ -246,7 +246,7 @@ def headline_numbers(
         count_if(seg == VIP).alias("vip"),
         count_if(seg == TOP_TIER).alias("top_tier"),
         count_if(seg == REGULAR).alias("regular"),
-        F.min_by(F.struct("nome_cliente", "estado", "receita"), F.col("ranking_receita")).alias("_top"),
+        F.min_by(F.struct("nome_cliente", "estado", "receita"), F.struct(-F.col("receita"), "id_cliente")).alias("_top"),
     )
     cls = F.col("classificacao_preco")
     price_part = prices.agg(

@@ -31,6 +31,8 @@ from vitrine.sources.store import Staged, TableStore
 
 QUALITY_REPORT = "reports.qualidade"
 RULE_REPORT = "reports.regras"
+#: The checks of the last refresh, also of one that failed and published nothing else.
+LAST_REPORT = "reports.ultima_qualidade"
 
 
 class RefreshFailed(Exception):
@@ -164,7 +166,8 @@ def refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rebuild every table from the raw inputs at ``source`` into the store at ``target``.
 
     Returns the stored quality report. Raises :class:`RefreshFailed`, naming
-    every broken fail rule and failed check, without publishing anything.
+    every broken fail rule and failed check; then only the report of the failed
+    checks is published, as :data:`LAST_REPORT`.
     """
     run = StagedRun(TableStore(spark, target))
     bronze = stage_bronze(run, source)
@@ -173,13 +176,46 @@ def refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
         raise RefreshFailed(run.violations, None)
     gold_tables = stage_gold(run, silver_tables)
     report = stage_report(run, silver_tables, gold_tables)
+    run.staged.tables[LAST_REPORT] = run.staged.tables[QUALITY_REPORT]
     failed = report.where(F.col("status") != "PASS").select("teste", "valor").collect()
     if failed:
+        run.store.publish(Staged({LAST_REPORT: run.staged.tables[LAST_REPORT]}))
         raise RefreshFailed([], ChecksFailed([(r["teste"], r["valor"]) for r in failed]))
     run.store.publish(run.staged)
     return run.store.read(QUALITY_REPORT)
 
 
+def store_silver(spark: SparkSession, target: str, name: str, table: DataFrame) -> DataFrame:
+    """Write one silver table and its rule counts to the store at ``target``; returns it as stored.
+
+    Raises RuleViolation and keeps the previous table if a fail rule breaks.
+    """
+    run = StagedRun(TableStore(spark, target))
+    _stage_silver_table(run, name, table, by_day=name == "vendas")
+    if run.violations:
+        raise run.violations[0]
+    counts = spark.createDataFrame(run.rule_rows, RULE_COUNTS_SCHEMA)
+    if run.store.has(RULE_REPORT):
+        counts = counts.unionByName(run.store.read(RULE_REPORT).where(F.col("tabela") != name))
+    run.store.write(run.staged, RULE_REPORT, counts.coalesce(1))
+    run.store.publish(run.staged)
+    return run.store.read(f"silver.{name}")
+
+
+def store_gold(spark: SparkSession, target: str, name: str, table: DataFrame) -> DataFrame:
+    """Write one gold table, with its column descriptions, to the store at ``target``; returns it as stored.
+
+    Sale detail is laid out by day.
+    """
+    run = StagedRun(TableStore(spark, target))
+    by_day = name == "vendas_detalhadas"
+    run.store.write(
+        run.staged, f"gold.{name}", layout_by_day(table) if by_day else table, partition_by=("data",) if by_day else ()
+    )
+    run.store.publish(run.staged)
+    return run.store.read(f"gold.{name}")
+
+
 def ingest_bronze(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy the four raw inputs unchanged into bronze; (tabela, linhas) of the written copies.
 

@@ -264,10 +264,8 @@ def competitor_price_summary(quotes: DataFrame, products: DataFrame) -> DataFram
 
 # ----------------------------------------------------------------- customers
 def customer_kpis(segments: DataFrame) -> DataFrame:
-    """Customers, VIPs, overall ticket and the rank-1 customer, in one pass."""
-    top = F.min_by(
-        F.struct("nome_cliente", "estado", "receita"), F.col("ranking_receita")
-    )
+    """Customers, VIPs, overall ticket and the customer of highest revenue, in one pass."""
+    top = F.min_by(F.struct("nome_cliente", "estado", "receita"), F.struct(-F.col("receita"), "id_cliente"))
     return segments.agg(
         F.count(F.lit(1)).alias("total_clientes"),
         _count_if(F.col("segmento_cliente") == VIP).alias("clientes_vip"),
@@ -329,22 +327,42 @@ def customer_detail(segments: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------- sale detail
-def revenue_by_state_channel(detail: DataFrame) -> DataFrame:
-    return detail.groupBy("estado", "regiao", "canal_venda").agg(
-        F.count(F.lit(1)).alias("vendas"),
-        F.sum("quantidade").cast("bigint").alias("itens"),
-        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
-        F.count_distinct("id_cliente").alias("clientes"),
+def _by_buyer(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sales, items and revenue per buyer and ``keys``.
+
+    Joining buyer attributes to these rows instead of to sale lines keeps a
+    buyer with very many sales from filling one task.
+    """
+    return sales.groupBy("id_cliente", *keys).agg(
+        F.count(F.lit(1)).alias("vendas"), F.sum("quantidade").alias("itens"), F.sum("receita").alias("receita")
     )
 
 
-def revenue_by_segment_channel(detail: DataFrame) -> DataFrame:
-    return detail.groupBy(
-        "segmento_cliente", "canal_venda", F.trunc("data", "month").alias("mes")
-    ).agg(
-        F.count(F.lit(1)).alias("vendas"),
-        F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
-        F.count_distinct("id_cliente").alias("clientes"),
+def revenue_by_state_channel(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    buyers = customers.select("id_cliente", "estado", "regiao")
+    return (
+        _by_buyer(sales, "canal_venda")
+        .join(buyers, on="id_cliente", how="left")
+        .groupBy("estado", "regiao", "canal_venda")
+        .agg(
+            F.sum("vendas").cast("bigint").alias("vendas"),
+            F.sum("itens").cast("bigint").alias("itens"),
+            F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
+            F.count("id_cliente").alias("clientes"),
+        )
+    )
+
+
+def revenue_by_segment_channel(sales: DataFrame, segments: DataFrame) -> DataFrame:
+    return (
+        _by_buyer(sales, "canal_venda", F.trunc("data", "month").alias("mes"))
+        .join(segments.select("id_cliente", "segmento_cliente"), on="id_cliente", how="left")
+        .groupBy("segmento_cliente", "canal_venda", "mes")
+        .agg(
+            F.sum("vendas").cast("bigint").alias("vendas"),
+            F.sum("receita").cast(MONEY_TOTAL).alias("receita"),
+            F.count("id_cliente").alias("clientes"),
+        )
     )
 
 
@@ -477,7 +495,8 @@ def competitor_coverage(products: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per category and competitor: catalogue size, products quoted, and the share quoted.
 
     Categories are those of the catalogue (NULL as 'Não cadastrado');
-    competitors are those with at least one quote of a catalogue product.
+    competitors are those with at least one quote of a catalogue product. Every
+    pair has a row, also one without any quote.
     """
     catalogue = products.select(
         "id_produto", fx.label_unknown(F.col("categoria"), fx.labels.UNKNOWN_LABEL).alias("categoria")
@@ -489,12 +508,15 @@ def competitor_coverage(products: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy("categoria", "nome_concorrente")
         .agg(F.count_distinct("id_produto").alias("produtos_cotados"))
     )
-    return quoted.join(sizes, on="categoria", how="inner").select(
+    competitors = quoted.agg(F.collect_set("nome_concorrente")).scalar()
+    pairs = sizes.select("categoria", "produtos", F.explode(competitors).alias("nome_concorrente"))
+    number = F.coalesce("produtos_cotados", F.lit(0))
+    return pairs.join(quoted, on=["categoria", "nome_concorrente"], how="left").select(
         "categoria",
         "nome_concorrente",
         "produtos",
-        "produtos_cotados",
-        fx.divide_half_up(F.col("produtos_cotados"), F.col("produtos"), RATIO).alias("cobertura"),
+        number.alias("produtos_cotados"),
+        fx.divide_half_up(number, F.col("produtos"), RATIO).alias("cobertura"),
     )
 
 
@@ -504,24 +526,27 @@ REPEAT_WINDOWS = (30, 60, 90)
 def repeat_purchase_rate(sales: DataFrame, windows: tuple[int, ...] = REPEAT_WINDOWS) -> DataFrame:
     """Per month of first purchase: buyers, and the share who buy again within each window.
 
-    A buyer's repeat is the earliest sale strictly after the first purchase
-    time; it counts for a window when it comes at most that many days later.
-    Both steps are per-buyer aggregations (map-side combined), joined on the
-    buyer key; no buyer's sales are gathered in one place.
+    A buyer repeats within a window if any sale comes strictly after the first
+    purchase time and at most that many days later. A month's share is NULL while
+    the window of any of its buyers reaches past the last sale on record.
+
+    The first and last time of each buyer and day decide every window, so a
+    buyer has at most one row for each day however many the sales.
     """
-    first = sales.groupBy("id_cliente").agg(F.min("data_venda").alias("_first"))
-    later = (
-        sales.select("id_cliente", "data_venda")
-        .join(first, on="id_cliente", how="inner")
-        .where(F.col("data_venda") > F.col("_first"))
-        .groupBy("id_cliente")
-        .agg(F.min("data_venda").alias("_second"))
-    )
-    buyers = first.join(later, on="id_cliente", how="left")
-    gap = F.timestamp_diff("SECOND", F.col("_first"), F.col("_second"))
+    days = sales.groupBy("id_cliente", F.to_date("data_venda").alias("_day")).agg(
+        F.min("data_venda").alias("_from"), F.max("data_venda").alias("_to")
+    )
+    first = F.min("_from").over(Window.partitionBy("id_cliente"))
+    again = F.when(F.col("_from") > F.col("_first"), F.col("_from")).when(F.col("_to") > F.col("_first"), F.col("_first"))
+    buyers = (
+        days.withColumn("_first", first).groupBy("id_cliente").agg(F.min("_first").alias("_first"), F.min(again).alias("_again"))
+    )
+    gap = F.timestamp_diff("SECOND", F.col("_first"), F.col("_again"))
+    end = sales.agg(F.max("data_venda")).scalar()
     shares = [
-        fx.divide_half_up(
-            F.count_if(gap <= F.lit(days * 86_400)).cast(MONEY_TOTAL), F.count(F.lit(1)), RATIO
+        F.when(
+            F.max("_first") + F.make_dt_interval(F.lit(days)) <= end,
+            fx.divide_half_up(F.count_if(gap <= F.lit(days * 86_400)).cast(MONEY_TOTAL), F.count(F.lit(1)), RATIO),
         ).alias(f"recompra_{days}_dias")
         for days in windows
     ]

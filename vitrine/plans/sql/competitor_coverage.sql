@@ -1,13 +1,16 @@
-SELECT q.categoria,
-       q.nome_concorrente,
+SELECT * FROM (
+WITH catalogue AS (
+    SELECT id_produto, coalesce(categoria, 'Não cadastrado') AS categoria FROM s_produtos
+), quoted AS (
+    SELECT c.categoria, s.nome_concorrente, s.id_produto FROM s_precos s JOIN catalogue c ON s.id_produto = c.id_produto
+)
+SELECT c.categoria,
+       n.nome_concorrente,
        CAST(c.produtos AS BIGINT) AS produtos,
-       CAST(q.cotados AS BIGINT) AS produtos_cotados,
-       CAST(((2 * 10000 * q.cotados + c.produtos) // (2 * c.produtos)) * 0.0001 AS DECIMAL(10, 4)) AS cobertura
-FROM (
-    SELECT coalesce(p.categoria, 'Não cadastrado') AS categoria, s.nome_concorrente, count(DISTINCT s.id_produto) AS cotados
-    FROM s_precos s JOIN s_produtos p ON s.id_produto = p.id_produto
-    GROUP BY ALL
-) q
-JOIN (
-    SELECT coalesce(categoria, 'Não cadastrado') AS categoria, count(*) AS produtos FROM s_produtos GROUP BY ALL
-) c ON q.categoria = c.categoria
+       CAST(count(DISTINCT q.id_produto) AS BIGINT) AS produtos_cotados,
+       CAST(((2 * 10000 * count(DISTINCT q.id_produto) + c.produtos) // (2 * c.produtos)) * 0.0001 AS DECIMAL(10, 4)) AS cobertura
+FROM (SELECT categoria, count(*) AS produtos FROM catalogue GROUP BY ALL) c
+CROSS JOIN (SELECT DISTINCT nome_concorrente FROM quoted) n
+LEFT JOIN quoted q ON q.categoria = c.categoria AND q.nome_concorrente = n.nome_concorrente
+GROUP BY c.categoria, n.nome_concorrente, c.produtos
+)

@@ -4,13 +4,11 @@ All jobs read Parquet files as they land in a folder (any file-stream source
 works the same) and keep their progress in a checkpoint folder, so a stop at
 any point followed by a restart neither loses nor repeats a row:
 
-* raw ingest appends to bronze through the Parquet file sink, whose commit log
-  makes each micro-batch visible exactly once;
-* cleaning drops re-delivered sale IDs with streaming ``dropDuplicates``
-  state, with no watermark, so a copy is dropped however late it comes;
-* every other job merges each micro-batch with ``foreachBatch`` into the
-  versioned store, naming the stored batch after the stream's batch id, so a
-  replayed micro-batch rewrites the same files instead of adding rows.
+* re-delivered sale IDs are looked up in the stored sales of their day, so a
+  copy is dropped however late it comes and the stream keeps no state;
+* every job merges each micro-batch with ``foreachBatch`` into the
+  versioned store, naming the stored batch after the stream and its batch id, so
+  a replayed micro-batch takes the place of its first attempt.
 """
 
 from __future__ import annotations
@@ -61,19 +59,31 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
 def ingest_sales(
     spark: SparkSession,
     source: str,
-    bronze_path: str,
+    store_root: str,
     checkpoint: str,
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append arriving raw lines, unchanged, to the bronze folder ``bronze_path``."""
+    """Append arriving raw lines, unchanged, to bronze.vendas of the store at ``store_root``."""
     stream = sale_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.format("parquet").option("path", bronze_path).outputMode("append")
-    return _start(writer, checkpoint, once)
+    store = TableStore(spark, store_root)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        staged = Staged()
+        name = _batch_name(batch, batch_id)
+        store.write(staged, "bronze.vendas", batch, RAW_SCHEMAS["vendas"], append=True, batch=name)
+        store.publish(staged)
 
+    return _start(stream.writeStream.foreachBatch(append), checkpoint, once)
 
-def _batch_name(batch_id: int) -> str:
-    return f"stream-{batch_id:010d}"
+
+def _batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream into the same store uses.
+
+    The stream's ID is kept in its checkpoint, so a restart keeps its names.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream}-{batch_id:010d}"
 
 
 def clean_sales(
@@ -88,28 +98,27 @@ def clean_sales(
 ) -> StreamingQuery:
     """Maintain silver sales (and optionally the time mart) from arriving lines.
 
-    ``products`` is silver.produtos, joined to the stream as a static table.
+    ``products`` is silver.produtos, joined to each micro-batch.
     A micro-batch that breaks a fail rule stops the stream with the rule's
     name and publishes nothing; its batch is retried after a restart.
     """
     stream = sale_stream(spark, source, max_files_per_trigger)
-    cleaned = silver.clean_sales(stream, products)
     store = TableStore(spark, store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        cleaned = silver.clean_sales(batch, products).persist()
         try:
-            enforce(batch, silver.SALES_RULES, "vendas")
+            enforce(cleaned, silver.SALES_RULES, "vendas")
             staged = Staged()
-            name = _batch_name(batch_id)
-            added = incremental.append_new_sales(store, staged, batch, batch=name)
+            name = _batch_name(batch, batch_id)
+            added = incremental.append_new_sales(store, staged, cleaned, batch=name)
             if with_time_mart:
                 incremental.refresh_time_mart(store, staged, added, batch=name)
             store.publish(staged)
         finally:
-            batch.unpersist()
+            cleaned.unpersist()
 
-    return _start(cleaned.writeStream.foreachBatch(merge), checkpoint, once)
+    return _start(stream.writeStream.foreachBatch(merge), checkpoint, once)
 
 
 def latest_quotes(
@@ -129,7 +138,7 @@ def latest_quotes(
         batch = batch.persist()
         try:
             staged = Staged()
-            incremental.merge_quotes(store, staged, batch, products, batch=_batch_name(batch_id))
+            incremental.merge_quotes(store, staged, batch, products, batch=_batch_name(batch, batch_id))
             store.publish(staged)
         finally:
             batch.unpersist()
