@@ -10,7 +10,7 @@ import duckdb
 
 from vitrine.sources.raw import RAW_TABLES
 
-ORDERED = {"customer_detail", "most_overpriced"}
+ORDERED = {"customer_detail", "most_overpriced", "product_abc_curve"}
 
 
 def duckdb_rows(sql: str, source: str) -> tuple[list[str], list[tuple]]:

@@ -517,3 +517,14 @@ def competitor_coverage(spark: SparkSession, source: str) -> DataFrame:
 def repeat_purchase_rate(spark: SparkSession, source: str) -> DataFrame:
     """Per first-purchase month: buyers and the share who buy again within 30, 60 and 90 days."""
     return reports.repeat_purchase_rate(_model(spark, source).sales)
+
+
+def product_abc_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Products in revenue order, classed A, B or C by their share of accumulated revenue."""
+    return reports.product_abc_curve(_model(spark, source).first_products(None))
+
+
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Sales by month, channel, region and category in every combination, with all subtotals."""
+    m = _model(spark, source)
+    return reports.sales_cube(m.sales, m.products, m.customers)

@@ -553,3 +553,77 @@ def repeat_purchase_rate(sales: DataFrame, windows: tuple[int, ...] = REPEAT_WIN
     return buyers.groupBy(F.trunc("_first", "month").alias("mes_primeira_compra")).agg(
         F.count(F.lit(1)).alias("clientes"), *shares
     )
+
+
+ABC_BLOCK = 10_000
+
+
+def product_abc_curve(by_product: DataFrame) -> DataFrame:
+    """Products in revenue order with their accumulated revenue and class A, B or C.
+
+    The class looks at the revenue accumulated before the product: A below 80%
+    of the total, B below 95%, else C. Sums run within blocks of ranks; the
+    blocks' totals give each its start, so no task holds the whole catalogue.
+    """
+    money = F.coalesce(F.col("receita"), F.lit(0).cast(MONEY_TOTAL))
+    block = F.floor((F.col("ranking_receita") - 1) / ABC_BLOCK)
+    blocks = by_product.groupBy(block.alias("_block")).agg(F.sum(money).alias("_sum"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "_block",
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
+        F.sum("_sum").over(Window.partitionBy()).alias("_total"),
+    )
+    within = Window.partitionBy("_block").orderBy("ranking_receita").rowsBetween(Window.unboundedPreceding, 0)
+    summed = (
+        by_product.withColumn("_block", block)
+        .withColumn("_within", F.sum(money).over(within))
+        .join(starts, on="_block")
+        .withColumn("receita_acumulada", (F.col("_start") + F.col("_within")).cast(MONEY_TOTAL))
+    )
+    before, total = (F.col("receita_acumulada") - money) * 100, F.col("_total")
+    return summed.select(
+        "id_produto",
+        "nome_produto",
+        "categoria",
+        "receita",
+        "ranking_receita",
+        "receita_acumulada",
+        fx.divide_half_up(F.col("receita_acumulada") * 100, total, PERCENT).alias("participacao_acumulada"),
+        F.when(before < total * 80, "A").when(before < total * 95, "B").otherwise("C").alias("classe_abc"),
+    ).orderBy("ranking_receita")
+
+
+CUBE_COLUMNS = ("mes", "canal_venda", "regiao", "categoria")
+
+
+def sales_cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales, items, revenue and distinct buyers by month, channel, region and category, with all subtotals.
+
+    A subtotal has 'todos' in the columns it sums over. Regions join sales that
+    are already added up per buyer.
+    """
+    categories = products.select("id_produto", F.col("categoria").alias("_categoria"))
+    lines = sales.join(categories, on="id_produto", how="left").select(
+        "id_cliente",
+        F.date_format("data", "yyyy-MM").alias("mes"),
+        "canal_venda",
+        fx.label_unknown(F.col("_categoria"), fx.labels.UNKNOWN_LABEL).alias("categoria"),
+        "quantidade",
+        "receita",
+    )
+    buyers = customers.select("id_cliente", "regiao")
+    cube = (
+        _by_buyer(lines, "mes", "canal_venda", "categoria")
+        .join(buyers, on="id_cliente", how="left")
+        .cube(*CUBE_COLUMNS)
+        .agg(
+            *[F.grouping(c).alias(f"_{c}") for c in CUBE_COLUMNS],
+            _sum_long("vendas").alias("vendas"),
+            _sum_long("itens").alias("itens"),
+            F.coalesce(F.sum("receita"), F.lit(0)).cast(MONEY_TOTAL).alias("receita"),
+            F.count_distinct("id_cliente").alias("clientes"),
+        )
+    )
+    named = [F.when(F.col(f"_{c}") == 1, ALL_CHANNELS).otherwise(F.col(c)).alias(c) for c in CUBE_COLUMNS]
+    return cube.select(*named, "vendas", "itens", "receita", "clientes")
