@@ -11,8 +11,9 @@ def test_hot_keys_are_bounded_and_found(spark):
     # Made-up rows: key "hot" holds half of them, NULL keys never count.
     rows = [(i, "hot" if i % 2 == 0 else f"k{i}") for i in range(1000)] + [(2000 + i, None) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, k string")
-    assert hot_keys(df, "k", share=0.1) == ["hot"]
-    assert len(hot_keys(df, "k", share=0.0005)) <= 1 / 0.0005
+    assert hot_keys(df, "k", partitions=28) == {"hot": 10}
+    assert hot_keys(df, "k", partitions=4) == {}
+    assert hot_keys(df.limit(0), "k") == {}
 
 
 def test_salted_lookup_equals_plain_join(spark):
@@ -21,6 +22,6 @@ def test_salted_lookup_equals_plain_join(spark):
     dim = spark.createDataFrame([("hot", "H"), *[(f"k{i}", f"V{i}") for i in range(7)], (None, "N")], "k string, v string")
     for how in ["left", "inner"]:
         plain = fact.join(dim, "k", how)
-        salted = salted_lookup(fact, dim, "k", F.col("id"), ["hot", "k3"], how=how, salts=8)
+        salted = salted_lookup(fact, dim, "k", F.col("id"), {"hot": 8, "k3": 2}, how=how)
         assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
         assert salted.columns == plain.columns

@@ -9,13 +9,13 @@ Every job returns a DataFrame; none collects its result.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.checks import assert_passed
 from vitrine.operators.rules import RuleViolation, failures_from, observed
-from vitrine.plans import audits, incremental, quality, refresh, reports
+from vitrine.plans import audits, incremental, quality, refresh, reports, trends
 from vitrine.plans.model import RetailModel
 from vitrine.plans.silver import RULES
 from vitrine.schemas import GOLD_SCHEMAS
@@ -248,6 +248,25 @@ def headline_numbers(spark: SparkSession, source: str) -> DataFrame:
     return quality.headline_numbers(m.sales, m.customer_totals, m.price_competitiveness)
 
 
+def check_headline_numbers(spark: SparkSession, source: str, esperados: Mapping | None = None) -> DataFrame:
+    """The headline figures against expected ones, as PASS/FAIL rows."""
+    expected = quality.EXPECTED_FIGURES if esperados is None else esperados
+    return quality.check_headline_numbers(headline_numbers(spark, source), expected)
+
+
+def gold_data_dictionary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Every column of the stored gold tables with its description and its NULLs.
+
+    Reads the tables published at ``target``; without any, they are first built from ``source``.
+    """
+    store = TableStore(spark, _target(spark, target, "gold"))
+    staged = None if all(store.has(f"gold.{n}") for n in GOLD_SCHEMAS) else _stored_gold(spark, source, store.root).staged
+    return quality.gold_data_dictionary(
+        {n: store.read(f"gold.{n}", staged) for n in GOLD_SCHEMAS},
+        {n: store.schema(f"gold.{n}", staged) for n in GOLD_SCHEMAS},
+    )
+
+
 # ---------------------------------------------------------------- reports
 def sales_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Commercial dashboard counters: revenue, sales, e-commerce and store sales."""
@@ -528,3 +547,27 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     """Sales by month, channel, region and category in every combination, with all subtotals."""
     m = _model(spark, source)
     return reports.sales_cube(m.sales, m.products, m.customers)
+
+
+# ----------------------------------------------------------------- trends
+def competitor_price_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Each competitor price with the one collected before it, and the change in percent."""
+    return trends.competitor_price_changes(_model(spark, source).raw("preco_competidores"))
+
+
+def customer_segment_moves(spark: SparkSession, source: str) -> DataFrame:
+    """Customers per month by the segment they came from and the one they are in."""
+    m = _model(spark, source)
+    return trends.customer_segment_moves(m.customers, m.sales)
+
+
+def products_bought_together(
+    spark: SparkSession, source: str, sem_identificacao: str | None = trends.WALK_IN_CUSTOMER
+) -> DataFrame:
+    """Pairs of products that one customer buys on one day, for cross-selling."""
+    return trends.products_bought_together(_model(spark, source).sales, sem_identificacao)
+
+
+def product_demand_forecast(spark: SparkSession, source: str, corte: dt.date | None = None) -> DataFrame:
+    """Units of each product expected in the 28 days from ``corte``, and those really sold."""
+    return trends.product_demand_forecast(_model(spark, source).sales, corte)

@@ -31,6 +31,8 @@ RULE_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+RULE_HISTORY_SCHEMA = "mes date, tabela string, regra string, linhas long, falsos long, nulos long"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -52,7 +54,7 @@ class RuleViolation(Exception):
 
 
 def _metrics(rules: Sequence[Rule]) -> list:
-    out = []
+    out = [F.count(F.lit(1)).alias("rows")]
     for i, rule in enumerate(rules):
         cond = F.expr(rule.condition)
         out.append(F.count_if(~cond).alias(f"f{i}"))
@@ -101,7 +103,7 @@ def count_rows(values: dict[str, int], rules: Sequence[Rule], table: str) -> lis
 
 
 def rule_values(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
-    """The false and NULL counts of ``rules`` on ``df`` from one aggregate pass (one row)."""
+    """The row count of ``df`` and the false and NULL counts of ``rules``, from one aggregate pass."""
     return df.agg(*_metrics(rules)).collect()[0].asDict()
 
 

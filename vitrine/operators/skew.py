@@ -4,9 +4,9 @@ A many-to-one lookup join shuffles every fact row to the task of its key, so a
 key holding a third of the rows (the walk-in customer, a best-selling product)
 would land a third of the table in one task. :func:`hot_keys` finds such keys
 with one aggregation over the key column alone; :func:`salted_lookup` then
-spreads each hot key's fact rows over ``salts`` tasks by a hash of a row ID
-(deterministic, so a retried task salts the same way) and copies only the hot
-keys' dimension rows once per salt. Cold keys join as usual.
+spreads each hot key's fact rows over as many tasks as its share of the rows
+needs, by a hash of a row ID (deterministic, so a retried task salts the same
+way), and copies only the hot keys' dimension rows. Cold keys join as usual.
 """
 
 from __future__ import annotations
@@ -14,63 +14,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
-"""A key is hot when it holds at least this share of the rows, so there are
-at most 1 / HOT_SHARE hot keys; that bound is what makes collecting them safe."""
+#: A key is hot from so many times the rows of an even shuffle partition.
+HOT_PARTITIONS = 2
 
-SALTS = 32
-"""Tasks each hot key's rows are spread over."""
 
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> dict[str, int]:
+    """The keys too large for one of ``partitions`` tasks, with the tasks that each needs.
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows of ``df`` (NULL never counts).
-
-    Counts merge map-side; at most ``1 / share`` keys reach the driver.
+    ``partitions`` is ``spark.sql.shuffle.partitions`` unless given. Counts merge
+    map-side, and at most ``partitions / 2`` keys reach the driver. NULL never counts.
     """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    heavy = counts.where(F.col("_n") >= total * F.lit(share)).select(key)
-    return [r[0] for r in heavy.collect()]
+    even = df.agg(F.count(F.lit(1)) / partitions).scalar()
+    heavy = counts.where(F.col("_n") >= even * HOT_PARTITIONS).select(key, F.ceil(F.col("_n") / even))
+    return {value: int(tasks) for value, tasks in heavy.collect()}
 
 
 def salted_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    row_id: Column,
-    hot: list,
-    how: str = "left",
-    salts: int = SALTS,
+    fact: DataFrame, dim: DataFrame, key: str, row_id: Column, hot: dict[str, int] | None, how: str = "left"
 ) -> DataFrame:
-    """``fact.join(dim, key, how)`` with the rows of ``hot`` keys spread over ``salts`` tasks.
+    """``fact.join(dim, key, how)`` with the rows of each ``hot`` key spread over its number of tasks.
 
     ``dim`` must hold at most one row per key, as a lookup table does, so
     every fact row still meets at most one dimension row.
     """
     if not hot:
         return fact.join(dim, on=key, how=how)
-    is_hot = F.col(key).isin(*hot)
-    spread = F.when(is_hot, F.pmod(F.xxhash64(row_id), F.lit(salts))).otherwise(F.lit(0))
-    salted_fact = fact.withColumn("_salt", spread.cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    known = F.create_map(*[F.lit(part) for item in hot.items() for part in item])
+    tasks = F.coalesce(F.try_element_at(known, F.col(key)), F.lit(1))
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(row_id), tasks).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted_fact.join(salted_dim, on=[key, "_salt"], how=how).drop("_salt")
-
-
-def skew_safe_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    row_id: Column,
-    how: str = "left",
-    probe: DataFrame | None = None,
-    share: float = HOT_SHARE,
-    salts: int = SALTS,
-) -> DataFrame:
-    """:func:`salted_lookup` with the hot keys measured on ``probe`` (default ``fact``).
-
-    Passing the raw input as ``probe`` measures key shares on one stored
-    column instead of recomputing a derived fact table.
-    """
-    hot = hot_keys(probe if probe is not None else fact, key, share)
-    return salted_lookup(fact, dim, key, row_id, hot, how=how, salts=salts)

@@ -136,8 +136,8 @@ def sales_detail(
     sales: DataFrame,
     products: DataFrame,
     segments: DataFrame,
-    hot_products: list | None = None,
-    hot_customers: list | None = None,
+    hot_products: dict[str, int] | None = None,
+    hot_customers: dict[str, int] | None = None,
 ) -> DataFrame:
     """gold.vendas_detalhadas: each silver sale with product name and buyer attributes.
 
@@ -152,8 +152,8 @@ def sales_detail(
     names = products.select("id_produto", F.col("nome_produto").alias("_nome_produto"))
     buyers = segments.select("id_cliente", "nome_cliente", "estado", "regiao", "segmento_cliente")
     sale_id = F.col("id_venda")
-    with_names = salted_lookup(sales, names, "id_produto", sale_id, hot_products or [])
-    joined = salted_lookup(with_names, buyers, "id_cliente", sale_id, hot_customers or [])
+    with_names = salted_lookup(sales, names, "id_produto", sale_id, hot_products)
+    joined = salted_lookup(with_names, buyers, "id_cliente", sale_id, hot_customers)
     out = joined.withColumn("nome_produto", fx.label_unknown(F.col("_nome_produto"), UNKNOWN_PRODUCT))
     return conform(out, SALES_DETAIL)
 

@@ -7,6 +7,9 @@ once, naming every failure.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -283,3 +286,73 @@ def headline_numbers(
             "data_fim",
         )
     )
+
+
+#: Headline figures of the business's first published data set.
+EXPECTED_FIGURES = {
+    "receita_total": "1482116.03",
+    "total_vendas": 3020,
+    "vendas_ecommerce": 2155,
+    "vendas_loja_fisica": 865,
+    "clientes": 50,
+    "vip": 45,
+    "top_tier": 4,
+    "regular": 1,
+    "maior_cliente_receita": "45193.19",
+    "produtos_com_preco": 215,
+    "mais_caros": 35,
+    "mais_baratos": 6,
+    "acima_media": 92,
+    "abaixo_media": 76,
+    "na_media": 6,
+    "preco_suspeito": 15,
+}
+
+
+def check_headline_numbers(figures: DataFrame, expected: Mapping[str, Decimal | float | str]) -> DataFrame:
+    """Each expected figure beside that of :func:`headline_numbers`; PASS if equal to the cent.
+
+    Raises ValueError for a name that is no number column of ``figures``.
+    """
+    numbers = [f.name for f in figures.schema if isinstance(f.dataType, T.NumericType)]
+    if unknown := sorted(set(expected) - set(numbers)):
+        raise ValueError(f"no such headline figures: {', '.join(unknown)}")
+    wanted = figures.sparkSession.createDataFrame(
+        [(name, Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for name, value in expected.items()],
+        T.StructType([T.StructField("teste", T.StringType()), T.StructField("esperado", MONEY_TOTAL)]),
+    )
+    found = figures.select(*[F.col(n).cast(MONEY_TOTAL).alias(n) for n in numbers]).unpivot([], numbers, "teste", "valor")
+    equal = F.coalesce(F.col("valor") == F.col("esperado"), F.lit(False))
+    return found.join(wanted, on="teste").select(
+        "teste", "valor", "esperado", F.when(equal, ck.PASS).otherwise(ck.FAIL).alias("status")
+    )
+
+
+def gold_data_dictionary(gold: Mapping[str, DataFrame], schemas: Mapping[str, T.StructType]) -> DataFrame:
+    """One row per column of the gold tables: place, type, description, rows and NULLs.
+
+    ``schemas`` are the stored ones, which carry the descriptions. Each table is
+    read once.
+    """
+
+    def described(name: str, table: DataFrame) -> DataFrame:
+        fields = schemas[name].fields
+        counts = table.agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count(f"`{f.name}`").alias(f"n{i}") for i, f in enumerate(fields)]
+        )
+        rows = [
+            F.struct(
+                F.lit(name).alias("tabela"),
+                F.lit(place).alias("posicao"),
+                F.lit(field.name).alias("coluna"),
+                F.lit(field.dataType.simpleString()).alias("tipo"),
+                F.lit(field.metadata.get("comment")).cast("string").alias("descricao"),
+                F.lit(not field.metadata.get("comment")).alias("sem_descricao"),
+                F.col("rows").alias("linhas"),
+                (F.col("rows") - F.col(f"n{place - 1}")).alias("nulos"),
+            )
+            for place, field in enumerate(fields, 1)
+        ]
+        return counts.select(F.inline(F.array(*rows)))
+
+    return ck.union_all([described(name, table) for name, table in gold.items()])

@@ -10,6 +10,7 @@ tables stay current and the error names every failure.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from vitrine.operators.checks import ChecksFailed, union_all
 from vitrine.operators.rules import (
     RULE_COUNTS_SCHEMA,
+    RULE_HISTORY_SCHEMA,
+    WARN,
     RuleViolation,
     count_rows,
     failures_from,
     observed,
+    rule_values,
 )
 from vitrine.operators.skew import hot_keys
 from vitrine.plans import gold, quality, silver
@@ -33,6 +37,8 @@ QUALITY_REPORT = "reports.qualidade"
 RULE_REPORT = "reports.regras"
 #: The checks of the last refresh, also of one that failed and published nothing else.
 LAST_REPORT = "reports.ultima_qualidade"
+#: The warn-rule counts of every month's latest published refresh.
+RULE_HISTORY = "reports.historico_regras"
 
 
 class RefreshFailed(Exception):
@@ -56,7 +62,7 @@ class StagedRun:
     warnings: dict[str, dict[str, tuple[int, int]]] = field(default_factory=dict)
     violations: list[RuleViolation] = field(default_factory=list)
     rule_rows: list[tuple] = field(default_factory=list)
-    hot: dict[str, list] = field(default_factory=dict)
+    hot: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         return self.store.read(name, self.staged)
@@ -162,12 +168,45 @@ def stage_report(run: StagedRun, silver_tables, gold_tables) -> DataFrame:
     return run.read(QUALITY_REPORT)
 
 
-def refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
+def _write_history(store: TableStore, staged: Staged, month: dt.date, counts: list[tuple]) -> None:
+    first = month.replace(day=1)
+    rows = store.spark.createDataFrame([(first, *row) for row in counts], RULE_HISTORY_SCHEMA)
+    if store.has(RULE_HISTORY):
+        rows = rows.unionByName(store.read(RULE_HISTORY).where(F.col("mes") != first))
+    store.write(staged, RULE_HISTORY, rows.coalesce(1))
+
+
+def stage_history(run: StagedRun, month: dt.date) -> None:
+    """Add the warn-rule counts of a run's silver tables to the stored history, under ``month``."""
+    warned = [row for row in run.rule_rows if row[2] == WARN]
+    sizes = {table: run.read(f"silver.{table}").count() for table in {row[0] for row in warned}}
+    counts = [(table, rule, sizes[table], false, null) for table, rule, _, false, null in warned]
+    _write_history(run.store, run.staged, month, counts)
+
+
+def record_warn_counts(store: TableStore, month: dt.date, tables: dict[str, DataFrame]) -> DataFrame:
+    """Measure the warn rules of silver ``tables`` and return the stored history with their counts.
+
+    They replace the counts of an earlier run of the same month. Broken fail rules play no part.
+    """
+    counts = []
+    for name, table in tables.items():
+        rules = [rule for rule in silver.RULES[name] if rule.level == WARN]
+        values = rule_values(table, rules)
+        counts += [(t, rule, values["rows"], false, null) for t, rule, _, false, null in count_rows(values, rules, name)]
+    staged = Staged()
+    _write_history(store, staged, month, counts)
+    store.publish(staged)
+    return store.read(RULE_HISTORY)
+
+
+def refresh(spark: SparkSession, source: str, target: str, month: dt.date | None = None) -> DataFrame:
     """Rebuild every table from the raw inputs at ``source`` into the store at ``target``.
 
     Returns the stored quality report. Raises :class:`RefreshFailed`, naming
     every broken fail rule and failed check; then only the report of the failed
-    checks is published, as :data:`LAST_REPORT`.
+    checks is published, as :data:`LAST_REPORT`. The warn-rule counts of a published
+    run join :data:`RULE_HISTORY` under ``month`` (default: the present one).
     """
     run = StagedRun(TableStore(spark, target))
     bronze = stage_bronze(run, source)
@@ -181,6 +220,7 @@ def refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     if failed:
         run.store.publish(Staged({LAST_REPORT: run.staged.tables[LAST_REPORT]}))
         raise RefreshFailed([], ChecksFailed([(r["teste"], r["valor"]) for r in failed]))
+    stage_history(run, month or dt.date.today())
     run.store.publish(run.staged)
     return run.store.read(QUALITY_REPORT)
 

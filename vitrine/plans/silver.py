@@ -88,7 +88,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return conform(out, SILVER_CUSTOMERS)
 
 
-def clean_sales(raw: DataFrame, products: DataFrame, hot_products: list | None = None) -> DataFrame:
+def clean_sales(raw: DataFrame, products: DataFrame, hot_products: dict[str, int] | None = None) -> DataFrame:
     """silver.vendas: one row per sale ID with price, revenue, calendar and product flags.
 
     ``products`` is silver.produtos; an unknown product keeps the sale. Sales

@@ -20,8 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # Decimal overflow and malformed timestamps raise instead of becoming NULL.
     "spark.sql.ansi.enabled": "true",
-    # The sale-ID dedup state of the cleaning stream grows with the data; keep
-    # it in RocksDB on local disk rather than on the executor heap.
+    # Streaming state belongs on local disk rather than on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -40,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
     context). When neither is set, falls back to a folder under the SQL
-    warehouse, which is shared storage on a cluster, and registers it as the
-    checkpoint directory.
+    warehouse and registers it as the checkpoint directory. On a cluster that
+    must be shared storage, so a warehouse on a local path raises ValueError.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and (":" not in warehouse or warehouse.startswith("file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse.rstrip('/')}/_vitrine_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
