@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import cut_lineage, mix, row_key, utf8
@@ -109,13 +109,15 @@ def _shingle_bytes(texts: pa.Array) -> pa.Array:
 
 def _alike(cell: list[dict]) -> Iterator[tuple[int, int]]:
     """Links that connect the similar sets of a cell; pairs that are connected already are skipped."""
-    # Sets of one block are compared only in the cell that holds no other block.
+    # Low blocks hold the small groups: once they are done, a large group is only compared with itself.
+    cell.sort(key=lambda s: s["block"])
     sizes = np.array([len(s["keys"]) // 8 for s in cell])
     blocks = np.array([s["block"] for s in cell])
     ends = np.cumsum(sizes)
     _, ids = np.unique(np.concatenate([np.frombuffer(s["keys"], np.uint64) for s in cell]), return_inverse=True)
-    mixed = len(set(blocks.tolist())) > 1
-    group = np.arange(len(cell))
+    # Sets of one block are compared only in the cell that holds no other block.
+    mixed = blocks[0] != blocks[-1]
+    group = np.unique([s["root"] for s in cell], return_inverse=True)[1]
     marked = np.zeros(ids.max() + 1, np.int32)
     for i in range(len(cell) - 1):
         others = group[i + 1 :] != group[i]
@@ -153,32 +155,91 @@ def _candidate_groups(sketched: DataFrame) -> DataFrame:
     return connected_components(banded.join(shared, F.col("band") == F.col("_band")).select("a", "b"))
 
 
-def _exact_links(docs: DataFrame, groups: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Links between similar sets of each candidate group: ``a``, ``b``.
+def _compare(sets: DataFrame) -> DataFrame:
+    """Links between the similar sets that meet in a cell: ``a``, ``b``.
+
+    Every set has a ``block`` of its ``component`` and the blocks that this one
+    ``meets``. Sets with the same ``root`` are connected already.
+    """
+    member = F.struct("set_key", "block", "root", "keys").alias("member")
+    cells = (
+        sets.select("component", member, "block", F.explode("meets").alias("other"))
+        .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list("member").alias("cell"))
+    )
+    return cells.where(F.size("cell") > 1).select("cell").mapInArrow(_links, "a long, b long")
+
+
+def _blocks_for(shingle_count: Column) -> Column:
+    return F.ceil(shingle_count / BLOCK_SHINGLES).cast("int")
+
+
+def _drawn(blocks: str, seed: int) -> Column:
+    """A random one of as many blocks."""
+    return F.pmod(F.xxhash64("set_key", F.lit(seed)), F.col(blocks)).cast("int")
+
+
+def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Deal sets into blocks so that only sets without a known connection meet.
 
-    Groups beyond :data:`BLOCK_SHINGLES` are split into blocks, and every two
-    blocks meet in a cell of their own, so no task holds a whole large group.
+    Sets connected to more than a block's worth of others have blocks of their
+    own, which never meet each other; the rest of a candidate group shares the
+    lowest blocks. A group that is connected as a whole has nothing left to meet.
     """
-    members = groups.join(chosen, F.col("node") == F.col("set_key")).select("set_key", "component", "row", "n_shingles")
-    blocks = members.groupBy(F.col("component").alias("_group")).agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    rooted = members.join(found.select("node", F.col("component").alias("_root")), F.col("set_key") == F.col("node"), "left").select(
+        "set_key", "component", "n_shingles", F.coalesce("_root", "set_key").alias("root")
     )
-    dealt = members.join(blocks, F.col("component") == F.col("_group")).select(
-        "set_key", "component", "row", "blocks", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks")).cast("int").alias("block")
+    party = F.when(F.col("size") > BLOCK_SHINGLES, F.col("_root")).alias("party")
+    sizes = rooted.groupBy(F.col("component").alias("_group"), F.col("root").alias("_root")).agg(F.sum("n_shingles").alias("size"))
+    parties = sizes.select("_group", "_root", "size", party)
+    group = Window.partitionBy("_in")
+    ranges = (
+        parties.groupBy(F.col("_group").alias("_in"), F.col("party").alias("_party"))
+        .agg(_blocks_for(F.sum("size")).alias("own"))
+        .withColumn("next", F.sum("own").over(group.orderBy(F.asc_nulls_first("_party"))).cast("int"))
+        .withColumn("all", F.sum("own").over(group).cast("int"))
     )
-    sets = (
+    first = F.col("next") - F.col("own")
+    meets = F.filter(
+        F.sequence(F.lit(0), F.col("all") - 1), lambda b: F.col("party").isNull() | (b < first) | (b >= F.col("next"))
+    )
+    return (
+        rooted.join(parties, (F.col("component") == F.col("_group")) & (F.col("root") == F.col("_root")))
+        .join(ranges, (F.col("component") == F.col("_in")) & F.col("party").eqNullSafe(F.col("_party")))
+        .select(F.col("set_key").alias("_set"), "root", (first + _drawn("own", 3)).alias("block"), meets.alias("meets"))
+        .where(F.size("meets") > 0)
+    )
+
+
+def _similar_groups(docs: DataFrame, candidates: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The groups that similar sets of each candidate group form: ``node``, ``component``.
+
+    A candidate group beyond :data:`BLOCK_SHINGLES` is dealt into random blocks
+    twice, and each block is compared within itself. That connects a large group
+    of copies in work proportional to its size. Only sets that are still apart
+    then meet block by block, so no link is lost and no task holds a whole group.
+    """
+    members = candidates.join(chosen, F.col("node") == F.col("set_key")).select("set_key", "component", "row", "n_shingles")
+    blocks = members.groupBy(F.col("component").alias("_group")).agg(_blocks_for(F.sum("n_shingles")).alias("blocks"))
+    dealt = members.join(blocks, F.col("component") == F.col("_group"))
+    sets = cut_lineage(
         docs.select(row_key().alias("_row"), "text")
         .join(dealt, F.col("_row") == F.col("row"))
-        .select("component", "set_key", "block", "blocks", F.arrow_udf(_shingle_bytes, "binary")("text").alias("keys"))
+        .select("component", "set_key", "n_shingles", "blocks", F.arrow_udf(_shingle_bytes, "binary")("text").alias("keys"))
         .dropDuplicates(["set_key"])
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (
-        sets.select("component", F.struct("set_key", "block", "keys").alias("member"), "block", other.alias("other"))
-        .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list("member").alias("cell"))
-    )
-    return cells.where(F.size("cell") > 1).select("cell").mapInArrow(_links, "a long, b long")
+
+    def within_blocks(part: DataFrame, seed: int) -> DataFrame:
+        placed = part.withColumns({"root": F.col("set_key"), "block": _drawn("blocks", seed)})
+        return _compare(placed.withColumn("meets", F.array("block")))
+
+    large = sets.where("blocks > 1")
+    found = connected_components(within_blocks(sets, 1).union(within_blocks(large, 2)))
+    if large.isEmpty():
+        return found
+    apart = _unconnected(large.select("set_key", "component", "n_shingles"), found)
+    late = _compare(large.join(apart, F.col("set_key") == F.col("_set")))
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,7 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         filled.groupBy("set_key").agg(first.alias("first"), F.first("n_shingles").alias("n_shingles"))
         .select("set_key", "first", F.col("first.row").alias("row"), "n_shingles")
     )
-    groups = connected_components(_exact_links(docs, _candidate_groups(filled), chosen))
+    groups = _similar_groups(docs, _candidate_groups(filled), chosen)
     linked = groups.join(chosen, F.col("node") == F.col("set_key")).select("node", "component", "first")
     firsts = linked.groupBy(F.col("component").alias("_group")).agg(F.min("first").alias("group_first"))
     regrouped = linked.join(firsts, F.col("component") == F.col("_group")).select("node", "group_first")
