@@ -16,11 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import fold, labelled_sample, utf8
+from vitrine.llm.common import cut_lineage, fold, labelled_sample, utf8
 
 CLASSES = 32
 ORDER = 5
@@ -87,17 +88,17 @@ def count_sequences(docs: DataFrame, label: str) -> DataFrame:
     return found.groupBy("code", "toxic").agg(F.sum("n").alias("n"))
 
 
-def _shared_backoff(longer: np.ndarray, order: int) -> np.ndarray:
-    """P(character | the order - 1 before it), one row for each context.
+def _shared_backoff(before: np.ndarray) -> np.ndarray:
+    """P(character | those before it) for all sequences of one length, one row for each context.
 
-    ``longer`` holds the distinct sequences of order + 1 characters: a sequence
-    counts as often as different characters come before it.
+    ``before`` says for each sequence how many different characters come before it:
+    the sequence counts that often.
     """
-    own = longer % CLASSES**order
-    contexts = np.bincount(own, minlength=CLASSES**order).reshape(-1, CLASSES).astype(np.float32)
-    if order == 1:
+    contexts = before.reshape(-1, CLASSES).astype(np.float32)
+    if len(contexts) == 1:
         return _interpolate(contexts, np.full((1, CLASSES), 1 / CLASSES), 0.75)
-    return _interpolate(contexts, np.tile(_shared_backoff(np.unique(own), order - 1), (CLASSES, 1)), 0.75)
+    shorter = (before > 0).reshape(CLASSES, -1).sum(axis=0)
+    return _interpolate(contexts, np.tile(_shared_backoff(shorter), (CLASSES, 1)), 0.75)
 
 
 def _interpolate(n: np.ndarray, shorter: np.ndarray, discount: float) -> np.ndarray:
@@ -107,29 +108,37 @@ def _interpolate(n: np.ndarray, shorter: np.ndarray, discount: float) -> np.ndar
     return np.where(total > 0, (np.maximum(n - discount, 0) + freed * shorter) / np.maximum(total, 1), shorter)
 
 
-def contrast(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
+def contrast(counts: DataFrame) -> np.ndarray:
     """log P(character | toxic) - log P(character | ordinary) for every sequence, in sixteenths.
 
+    ``counts`` holds ``code``, ``toxic`` and ``n``. The sequences that share their
+    first character are worked out in one task, so the counts stay on the workers.
     Without text of either class every difference is 0.
     """
     result = np.zeros(_SIZE, np.int8)
-    if not (toxic == 1).any() or not (toxic == 0).any():
+    seen = counts.groupBy("toxic").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+    if len(seen) < 2:
         return result
-    backoff = _shared_backoff(np.unique(code), ORDER - 1)
-    by_class = []
-    for label in (0, 1):
-        chosen = np.flatnonzero(toxic == label)
-        chosen = chosen[np.argsort(code[chosen], kind="stable")]
-        once, twice = (n[chosen] == 1).sum(), (n[chosen] == 2).sum()
-        by_class.append((code[chosen], n[chosen], once / (once + 2 * twice) if once and twice else 0.75))
-    block = _SIZE // CLASSES  # the sequences that share their first character
-    for first in range(0, _SIZE, block):
+    discounts = {r["toxic"]: r["once"] / (r["once"] + 2 * r["twice"]) if r["once"] and r["twice"] else 0.75 for r in seen}
+    block = _SIZE // CLASSES
+    # At most one row for each sequence that is a character shorter: 2^20.
+    before = counts.groupBy((F.col("code") % block).alias("shorter")).agg(F.count_distinct("code").alias("n")).toPandas()
+    backoff = counts.sparkSession.sparkContext.broadcast(
+        _shared_backoff(np.bincount(before["shorter"], before["n"], block)).astype(np.float32)
+    )
+
+    def differences(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         logs = []
-        for codes, counts, discount in by_class:
-            part = slice(*np.searchsorted(codes, (first, first + block)))
-            dense = np.bincount(codes[part] - first, counts[part], block).reshape(-1, CLASSES).astype(np.float32)
-            logs.append(np.log(_interpolate(dense, backoff, discount)))
-        result[first : first + block] = np.clip(np.rint(_STEP * (logs[1] - logs[0])), -127, 127).ravel()
+        for label in (0, 1):
+            part = own[own["toxic"] == label]
+            dense = np.bincount(part["code"] % block, part["n"], block).reshape(-1, CLASSES).astype(np.float32)
+            logs.append(np.log(_interpolate(dense, backoff.value, discounts[label])))
+        steps = np.clip(np.rint(_STEP * (logs[1] - logs[0])), -127, 127).astype(np.int8)
+        return pd.DataFrame({"first": [key[0]], "steps": [steps.tobytes()]})
+
+    first = F.shiftright("code", 5 * (ORDER - 1)).alias("first")
+    for row in counts.groupBy(first).applyInPandas(differences, "first int, steps binary").toLocalIterator():
+        result[row["first"] * block : (row["first"] + 1) * block] = np.frombuffer(row["steps"], np.int8)
     return result
 
 
@@ -192,9 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityM
     )
     # Labels grow with the corpus, so they are never broadcast.
     counted = docs.select("doc_id", "text").where(fold() != 3).join(known.hint("merge"), F.col("doc_id") == F.col("_id"))
-    counts = count_sequences(counted, "_label").toPandas()
-    table = contrast(*(counts[c].to_numpy(np.int64) for c in ("code", "toxic", "n")))
-    model = ToxicityModel(docs.sparkSession, table)
+    model = ToxicityModel(docs.sparkSession, contrast(cut_lineage(count_sequences(counted, "_label"))))
     unseen = labelled_sample(docs, labels.where(fold() == 3), label, CURVE_ROWS, model.contrast(), "x").toPandas()
     if unseen["label"].nunique() == 2:
         model.slope, model.shift = fit_curve(unseen["x"].to_numpy(), unseen["label"].to_numpy(float))
