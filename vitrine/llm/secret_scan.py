@@ -12,7 +12,9 @@ and the strings of a document are accepted together at a fixed false discovery r
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 from math import erfc, sqrt
 
 import numpy as np
@@ -114,7 +116,10 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
         for m in pattern.finditer(text)
         if len(m[group]) >= least
     ]
-    rest = [s for s in long if not any(s[0] < end and start < s[1] for _, start, end in found)]
+    found.sort(key=lambda s: s[1])
+    starts, reached = [s[1] for s in found], [0, *accumulate((s[2] for s in found), max)]
+    # Free of all found spans that start before its end.
+    rest = [s for s in long if reached[bisect_left(starts, s[1])] <= s[0]]
     if rest:
         chances = [ordinary_chance(text[start:end]) for start, end in rest]
         accepted = _discoveries(chances)
@@ -124,10 +129,11 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
 
 def _in_characters(text: bytes, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Byte positions as positions in characters."""
-    return [
-        {"kind": kind, "start": len(text[:start].decode()), "end": len(text[:end].decode())}
-        for kind, start, end in spans
-    ]
+    place, last = {0: 0}, 0
+    for at in sorted({at for span in spans for at in span[1:]} - {0}):
+        place[at] = place[last] + len(text[last:at].decode())
+        last = at
+    return [{"kind": kind, "start": place[start], "end": place[end]} for kind, start, end in spans]
 
 
 def _secret_spans(texts: pa.Array) -> pa.Array:
