@@ -28,6 +28,8 @@ from vitrine.llm.common import utf8
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose tokens a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: Where a text spells this out, it is one token, numbered after the last rank.
+TEXT_END = "<|endoftext|>"
 
 
 class WordTokenizer:
@@ -40,11 +42,11 @@ class WordTokenizer:
     def __init__(self, ranks_file: str) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
         self._known: dict[str, bytes | None] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.asarray(self._bpe.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.asarray(self._bpe.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token IDs as little-endian unsigned 32-bit integers."""
