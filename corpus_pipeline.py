@@ -42,8 +42,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cut the documents into training sequences."""
-    return packing.pack(docs, packing.default_ranks_file())
+    """Keep each long passage in one document, and cut the documents into training sequences.
+
+    Passages go last: near-duplicates are told by their whole texts, and a passage
+    must not be lost with a document that another stage removes.
+    """
+    return packing.pack(boilerplate.drop_shared_passages(docs), packing.default_ranks_file())
 
 
 STAGES = [

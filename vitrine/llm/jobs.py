@@ -79,9 +79,9 @@ def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drop_site_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the lines that its source repeats on many pages."""
+    """Every document without the lines that its source repeats on many pages and the passages that an earlier one has."""
     docs = read(spark, source, "documents").select("doc_id", "source", "text", F.size(F.split("text", "\n")).alias("lines"))
-    return boilerplate.drop_boilerplate(docs).select(
+    return boilerplate.drop_shared_passages(boilerplate.drop_boilerplate(docs)).select(
         "doc_id", "source", "text", (F.col("lines") - F.size(F.split("text", "\n"))).alias("dropped_lines")
     )
 
