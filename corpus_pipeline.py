@@ -16,6 +16,8 @@ from vitrine.session import scratch_path
 
 #: Documents below this quality score are rejected.
 LEAST_QUALITY = 0.5
+#: Documents that share so many percent of their word runs are copies.
+COPY_PERCENT = 80
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -32,7 +34,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataF
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, COPY_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,14 @@ from vitrine.llm.common import cut_lineage, mix, row_key, utf8
 from vitrine.llm.components import connected_components
 
 WORDS = 5
-PERCENT = 85
-#: Two sets of 85 % similarity share no band with a chance of 3 in 100,000.
-BANDS, BAND_ROWS = 48, 10
+#: Coordinates of a sketch.
+COORDINATES = 480
+#: Highest chance that two sets just similar enough share no band.
+MISSED = 3e-5
 #: Shingles that one task compares with as many others.
 BLOCK_SHINGLES = 1 << 17
 
-_PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+_PLACE = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -54,7 +55,7 @@ def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def sketch(keys: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
+def sketch(keys: np.ndarray, size: int = COORDINATES) -> np.ndarray:
     """A fast similarity sketch of a non-empty set of keys: ``size`` values, every one filled."""
     result = np.full(size, _EMPTY)
     rounds_at_once = max(1, int(size * (np.log(size) + 2) / len(keys)))
@@ -73,10 +74,16 @@ def sketch(keys: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
     return result
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a sketch."""
-    rows = values.reshape(BANDS, BAND_ROWS)
-    return mix((rows * _PLACE[:BAND_ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+def band_rows(percent: int) -> int:
+    """The most coordinates a band may have, so that sets of this similarity are missed no more than :data:`MISSED`."""
+    return next((r for r in range(COORDINATES, 1, -1) if (1 - (percent / 100) ** r) ** (COORDINATES // r) <= MISSED), 1)
+
+
+def band_keys(values: np.ndarray, width: int) -> np.ndarray:
+    """One 64-bit key for each band of ``width`` coordinates of a sketch."""
+    bands = len(values) // width
+    rows = values[: bands * width].reshape(bands, width)
+    return mix((rows * _PLACE[:width]).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
 
 
 def _set_key(keys: np.ndarray) -> np.uint64:
@@ -86,13 +93,13 @@ def _set_key(keys: np.ndarray) -> np.uint64:
 _SKETCHED = pa.struct([("n_shingles", pa.int64()), ("set_key", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
 
-def _sketched(texts: pa.Array) -> pa.Array:
+def _sketched(texts: pa.Array, width: int) -> pa.Array:
     sizes, set_keys, bands = [], [], []
     for text in texts.to_pylist():
         keys = shingles(text.encode() if text else b"")
         sizes.append(len(keys))
         set_keys.append(_set_key(keys) if len(keys) else np.uint64(0))
-        bands.append(band_keys(sketch(keys)).view(np.int64) if len(keys) else None)
+        bands.append(band_keys(sketch(keys), width).view(np.int64) if len(keys) else None)
     return pa.StructArray.from_arrays(
         [
             pa.array(sizes, pa.int64()),
@@ -107,7 +114,7 @@ def _shingle_bytes(texts: pa.Array) -> pa.Array:
     return pa.array([shingles(t).tobytes() for t in utf8(texts)], pa.binary())
 
 
-def _alike(cell: list[dict]) -> Iterator[tuple[int, int]]:
+def _alike(cell: list[dict], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the similar sets of a cell; pairs that are connected already are skipped."""
     # Low blocks hold the small groups: once they are done, a large group is only compared with itself.
     cell.sort(key=lambda s: s["block"])
@@ -129,18 +136,21 @@ def _alike(cell: list[dict]) -> Iterator[tuple[int, int]]:
         marked[own] = 1
         shared = np.add.reduceat(marked[ids[ends[i] :]], ends[i:-1] - ends[i])
         marked[own] = 0
-        for j in i + 1 + np.flatnonzero(others & (100 * shared >= PERCENT * (sizes[i] + sizes[i + 1 :] - shared))):
+        for j in i + 1 + np.flatnonzero(others & (100 * shared >= percent * (sizes[i] + sizes[i + 1 :] - shared))):
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
                 yield cell[i]["set_key"], cell[j]["set_key"]
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            pairs = [*_alike(batch.column(0)[row].as_py())]
-            a, b = ([p[side] for p in pairs] for side in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                pairs = [*_alike(batch.column(0)[row].as_py(), percent)]
+                a, b = ([p[side] for p in pairs] for side in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return links
 
 
 def _candidate_groups(sketched: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ def _candidate_groups(sketched: DataFrame) -> DataFrame:
     return connected_components(banded.join(shared, F.col("band") == F.col("_band")).select("a", "b"))
 
 
-def _compare(sets: DataFrame) -> DataFrame:
+def _compare(sets: DataFrame, percent: int) -> DataFrame:
     """Links between the similar sets that meet in a cell: ``a``, ``b``.
 
     Every set has a ``block`` of its ``component`` and the blocks that this one
@@ -167,7 +177,7 @@ def _compare(sets: DataFrame) -> DataFrame:
         .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .agg(F.collect_list("member").alias("cell"))
     )
-    return cells.where(F.size("cell") > 1).select("cell").mapInArrow(_links, "a long, b long")
+    return cells.where(F.size("cell") > 1).select("cell").mapInArrow(_links(percent), "a long, b long")
 
 
 def _blocks_for(shingle_count: Column) -> Column:
@@ -211,7 +221,7 @@ def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _similar_groups(docs: DataFrame, candidates: DataFrame, chosen: DataFrame) -> DataFrame:
+def _similar_groups(docs: DataFrame, candidates: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """The groups that similar sets of each candidate group form: ``node``, ``component``.
 
     A candidate group beyond :data:`BLOCK_SHINGLES` is dealt into random blocks
@@ -231,18 +241,18 @@ def _similar_groups(docs: DataFrame, candidates: DataFrame, chosen: DataFrame) -
 
     def within_blocks(part: DataFrame, seed: int) -> DataFrame:
         placed = part.withColumns({"root": F.col("set_key"), "block": _drawn("blocks", seed)})
-        return _compare(placed.withColumn("meets", F.array("block")))
+        return _compare(placed.withColumn("meets", F.array("block")), percent)
 
     large = sets.where("blocks > 1")
     found = connected_components(within_blocks(sets, 1).union(within_blocks(large, 2)))
     if large.isEmpty():
         return found
     apart = _unconnected(large.select("set_key", "component", "n_shingles"), found)
-    late = _compare(large.join(apart, F.col("set_key") == F.col("_set")))
+    late = _compare(large.join(apart, F.col("set_key") == F.col("_set")), percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The near-duplicate group of each (doc_id, text) row.
 
     Returns ``doc_id``, ``row`` (a key of the row's ID and text), ``n_shingles``,
@@ -250,13 +260,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``first_row`` (the row that holds it; the lowest key among equals).
 
     Rows belong together if a chain of pairs connects them in which the shared
-    shingles are at least 85 % of the pair's distinct ones. Null and empty texts,
+    shingles are at least ``percent`` % of the pair's distinct ones. Null and empty texts,
     and those of white space only, form groups of their own ID. Null IDs count as larger
     than all others. Repeated rows fall into one group.
     """
-    sketched_text = F.arrow_udf(_sketched, "struct<n_shingles: long, set_key: long, bands: array<long>>")("text")
+    width = band_rows(percent)
+
+    @F.arrow_udf("struct<n_shingles: long, set_key: long, bands: array<long>>")
+    def sketched_text(texts: pa.Array) -> pa.Array:
+        return _sketched(texts, width)
+
     sketched = cut_lineage(
-        docs.select("doc_id", row_key().alias("row"), sketched_text.alias("s")).select("doc_id", "row", "s.*")
+        docs.select("doc_id", row_key().alias("row"), sketched_text("text").alias("s")).select("doc_id", "row", "s.*")
     )
     filled = sketched.where("n_shingles > 0")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
@@ -264,7 +279,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         filled.groupBy("set_key").agg(first.alias("first"), F.first("n_shingles").alias("n_shingles"))
         .select("set_key", "first", F.col("first.row").alias("row"), "n_shingles")
     )
-    groups = _similar_groups(docs, _candidate_groups(filled), chosen)
+    groups = _similar_groups(docs, _candidate_groups(filled), chosen, percent)
     linked = groups.join(chosen, F.col("node") == F.col("set_key")).select("node", "component", "first")
     firsts = linked.groupBy(F.col("component").alias("_group")).agg(F.min("first").alias("group_first"))
     regrouped = linked.join(firsts, F.col("component") == F.col("_group")).select("node", "group_first")
@@ -283,13 +298,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns.
 
     Stays the one with the smallest ID. Texts without words are no duplicates
     of each other, but of fully repeated rows only one stays.
     """
-    kept = near_duplicates(docs).where("row = first_row").select(F.col("row").alias("_kept")).distinct()
+    kept = near_duplicates(docs, percent).where("row = first_row").select(F.col("row").alias("_kept")).distinct()
     return (
         docs.withColumn("_row", row_key())
         .join(kept, F.col("_row") == F.col("_kept"))
