@@ -1,6 +1,7 @@
 """Find benchmark items in training text, also when they were edited.
 
-1. Seeds: runs of three words that few benchmark items share. A text that holds
+1. Seeds: runs of three words that few benchmark items share, and the rarest of
+   each part of an item, however many share it. A text that holds
    a seed is a candidate, and the seed's place says where the item would lie.
 2. The item is aligned with that part of the text (Smith-Waterman over words).
    An alignment close to that of the item with itself is contamination.
@@ -26,6 +27,8 @@ SEED_WORDS = 3
 RARE_ITEMS = 3
 #: Every item keeps at least so many seeds, its rarest, even if none is rare.
 LEAST_SEEDS = 8
+#: Of so many runs in a row the rarest is always a seed, so that each part of an item can be found.
+STRETCH = 4
 #: Shorter items cannot be told from chance.
 LEAST_WORDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -81,8 +84,9 @@ class Benchmark:
         places = defaultdict(list)
         for item, own in enumerate(runs):
             ranked = sorted(range(len(own)), key=lambda at: shared[own[at]])
+            spread = {min(range(k, min(k + STRETCH, len(own))), key=lambda at: shared[own[at]]) for k in range(0, len(own), STRETCH)}
             for rank, at in enumerate(ranked):
-                if shared[own[at]] <= RARE_ITEMS or rank < LEAST_SEEDS:
+                if shared[own[at]] <= RARE_ITEMS or rank < LEAST_SEEDS or at in spread:
                     places[int(own[at])].append((item, at))
         self.places = dict(places)
         self.seeds = np.array(sorted(places), np.int64)
