@@ -171,7 +171,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     A query's distinct words count once each. Documents without any of them are
     not listed, so an empty query has no rows and a rare one may have fewer than
     k. Equal scores rank by ID, null IDs last. Repeated rows are documents of
-    their own. Queries with a null ID are ignored. Queries go to the workers in
+    their own. Queries with a null ID are ignored. Rows with the same ``query_id``
+    are one query with the words of all their texts. Queries go to the workers in
     blocks of :data:`QUERY_BYTES`.
     """
     index = build_index(docs)
@@ -184,7 +185,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     total = index.select("lengths").mapInArrow(lengths, "total long").agg(F.sum("total")).first()[0] or 0
     mean_length = max(total / max(size, 1), 1.0)
-    asked = queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text")
+    asked = cut_lineage(
+        queries.where("query_id is not null")
+        .groupBy(F.col("query_id").cast("long").alias("query_id"))
+        .agg(F.concat_ws("\n", F.collect_set("text")).alias("text"))
+    )
     blocks = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES + 1
     found = None
     for at in range(blocks):
