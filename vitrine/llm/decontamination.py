@@ -12,6 +12,7 @@ size, and the texts are read where they lie.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import repeat
 
@@ -29,7 +30,7 @@ RARE_ITEMS = 3
 LEAST_SEEDS = 8
 #: Of so many runs in a row the rarest is always a seed, so that each part of an item can be found.
 STRETCH = 4
-#: Shorter items cannot be told from chance.
+#: Shorter items count only as exact copies, as an edited one cannot be told from chance.
 LEAST_WORDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the item's own score that an alignment must reach.
@@ -47,6 +48,22 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+# UTF-8 of Thai and Lao, Burmese, Khmer, and Chinese and Japanese characters; and of the latter's punctuation.
+_UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3\x80[\x84-\x87]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]"
+    rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+)
+_MARKS = re.compile(rb"\xe3\x80[\x80-\x83\x88-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]")
+_MAY_BE_UNSPACED = re.compile(rb"[\xe0\xe1\xe3-\xe9\xef\xf0]")
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """Words as :func:`words` has them, but each character of a script without spaces is one."""
+    if _MAY_BE_UNSPACED.search(text):
+        text = _UNSPACED.sub(rb" \g<0> ", _MARKS.sub(b" ", text))
+    return words(text)
+
+
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """The best local alignment score of each row of ``items`` with its row of ``passages``.
 
@@ -72,9 +89,14 @@ class Benchmark:
     """A block of benchmark items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        split = [(item, words((text or "").encode())) for item, text in items]
-        split = [(item, found) for item, found in split if len(found) >= LEAST_WORDS]
+        every = [(item, split_words((text or "").encode())) for item, text in items]
+        split = [(item, found) for item, found in every if len(found) >= LEAST_WORDS]
         self.numbers: dict[bytes, int] = {}
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item, found in every:
+            if 0 < len(found) < LEAST_WORDS:
+                own = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in found], np.int64)
+                self.short[len(own)][own.tobytes()].append(item)
         self.names = [item for item, _ in split]
         self.items = [
             np.array([self.numbers.setdefault(w, len(self.numbers)) for w in found], np.int64) for _, found in split
@@ -97,12 +119,23 @@ class Benchmark:
         parts = [numbers[k : len(numbers) - SEED_WORDS + 1 + k] for k in range(SEED_WORDS)]
         return np.where(np.minimum.reduce(parts) < 0, -1, parts[0] << 42 | parts[1] << 21 | parts[2])
 
-    def candidates(self, text: bytes) -> list[tuple[int, np.ndarray]]:
+    def _numbered(self, text: bytes) -> np.ndarray:
+        found = split_words(text)
+        return np.fromiter(map(self.numbers.get, found, repeat(-2)), np.int64, len(found))
+
+    def copies(self, numbers: np.ndarray) -> dict[int, float]:
+        """The short items that a text of these words holds word for word."""
+        held, data = {}, numbers.tobytes()
+        for size, known in self.short.items():
+            for at in range(0, len(data) - 8 * size + 1, 8):
+                for item in known.get(data[at : at + 8 * size], ()):
+                    held[item] = 1.0
+        return held
+
+    def candidates(self, numbers: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """(item, part of the text where it would lie) for each place that seeds point to."""
-        found = words(text)
-        if len(found) < SEED_WORDS or not len(self.seeds):
+        if len(numbers) < SEED_WORDS or not len(self.seeds):
             return []
-        numbers = np.fromiter(map(self.numbers.get, found, repeat(-2)), np.int64, len(found))
         runs = self._runs(numbers)
         near = self.seeds[np.minimum(np.searchsorted(self.seeds, runs), len(self.seeds) - 1)]
         starts = defaultdict(set)
@@ -121,9 +154,10 @@ class Benchmark:
 
     def search(self, texts: list[bytes]) -> list[dict[int, float]]:
         """For each text, the items it contains with the share of their own score reached."""
-        pairs = [(row, *pair) for row, text in enumerate(texts) for pair in self.candidates(text)]
+        numbered = [self._numbered(text) for text in texts]
+        pairs = [(row, *pair) for row, numbers in enumerate(numbered) for pair in self.candidates(numbers)]
         pairs.sort(key=lambda p: len(self.items[p[1]]))
-        result: list[dict[int, float]] = [{} for _ in texts]
+        result = [self.copies(numbers) for numbers in numbered]
         at = 0
         while at < len(pairs):
             longest = len(self.items[pairs[at][1]])
@@ -157,9 +191,9 @@ _FOUND = "array<struct<item_id: long, similarity: double>>"
 def contamination(benchmark: DataFrame) -> Column:
     """The benchmark items (``item_id``, ``text``) found in the column ``text``: an array of (item_id, similarity).
 
-    Similarity is the alignment's share of the item's own score, 0.5 to 1. Items
-    without text or of fewer than eight words are not looked for. Null and short
-    texts hold none. Each further block of the benchmark is one more lookup on
+    Similarity is the alignment's share of the item's own score, 0.5 to 1. Items of
+    fewer than eight words are found only word for word, and those without words
+    never. A null text holds none. Each further block of the benchmark is one more lookup on
     the same pass.
     """
     context = benchmark.sparkSession.sparkContext
