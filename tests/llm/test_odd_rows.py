@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
-    boilerplate, decontamination, near_duplicates, packing, quality, search, secret_scan, sharding, toxicity, url_filter,
+    boilerplate, conversations, decontamination, near_duplicates, packing, quality, search, secret_scan, sharding, spelling,
+    toxicity, url_filter, word_pieces,
 )
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, score double, shard int, component_id long, label int"
@@ -104,3 +105,38 @@ def test_url_filter(spark, rows):
     assert len(judged) == len(rows)
     assert set(judged.values()) <= {"block", "allow"}
     assert not rows or judged[3, "a.com", "com/de/"] == "block" and (2, "a.org", None) in judged
+
+
+def test_word_pieces(spark, docs):
+    codec = word_pieces.Codec(spark, word_pieces.default_vocabulary_file())
+    rows = docs.select("doc_id", "text", codec.encode("text").alias("ids")).withColumn("back", codec.decode("ids")).collect()
+    assert len(rows) == docs.count()
+    for r in rows:
+        assert r["back"].replace("</w>", "").split() == (r["text"] or "").split()
+
+
+def test_spelling_variants(docs):
+    words = {r["word"]: r for r in spelling.spelling_variants(docs, least_letters=4, least_count=2).collect()}
+    if not docs.count():
+        assert words == {}
+        return
+    # "word" occurs once in the long text; "words" in each of the three copies.
+    assert set(words) == {"plain", "text", "words", "that", "repeats", "more", "number"}
+    assert words["more"]["n"] == 60_000
+    assert all(r["root"] == r["word"] and r["form"] is None and r["n_near"] == 0 for r in words.values())
+
+
+@pytest.mark.parametrize("rows", [[], [
+    (1, 0, "user", "Hi."), (1, 0, "user", "Hi."), (1, None, None, None), (1, 5, "assistant", "x" * 100_000), (None, None, "tool", "."), (2, 1, "", "")
+]])
+def test_conversations(spark, rows):
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumns({"at": F.lit(1), "fault": F.lit("x")})
+    found = {r["conv_id"]: r for r in conversations.report_repairs(turns).collect()}
+    if rows:
+        # Without number and text, sound, repeated, cut off: the last may stay for 5 or leave a gap that costs as much.
+        assert (found[1]["gaps"], found[1]["blank"], found[1]["duplicate"], found[1]["truncated"]) == (4, 1, 1, 1)
+        assert (found[1]["audit"], found[1]["cost"]) == ("DDDD", 8)
+        assert (found[None]["audit"], found[None]["cost"]) == ("D", 2)
+        assert (found[2]["audit"], found[2]["blank"], found[2]["gaps"]) == ("D", 1, 0)
+    else:
+        assert found == {}

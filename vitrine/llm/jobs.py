@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import boilerplate, decontamination, packing, quality, secret_scan, sharding, toxicity, url_filter
+from vitrine.llm import boilerplate, decontamination, packing, quality, secret_scan, sharding, toxicity, url_filter, word_pieces
 from vitrine.llm.common import fold
 from vitrine.llm.near_duplicates import near_duplicates
 from vitrine.llm.search import search
@@ -130,3 +130,18 @@ def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicates(read(spark, source, "documents")).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def encode_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How many tokens every document has, with digests of its token IDs and of the text they decode to."""
+    codec = word_pieces.Codec(spark, word_pieces.default_vocabulary_file())
+    return (
+        read(spark, source, "documents")
+        .select("doc_id", codec.encode("text").alias("ids"))
+        .select(
+            "doc_id",
+            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("ids", 256).alias("ids_sha256"),
+            F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        )
+    )
