@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -44,6 +45,14 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def _plain_pattern(pattern: str) -> re.Pattern:
+    """A splitting pattern with its character classes written out for the settled ranges, which matches faster."""
+    settled = "".join(chr(c) for low, high in SETTLED for c in range(low, high + 1))
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        pattern = pattern.replace(kind, "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", settled)))
+    return re.compile(pattern)
+
+
 class WordPieces:
     """Encoder and decoder for the JSON text of a vocabulary file."""
 
@@ -51,7 +60,7 @@ class WordPieces:
         told = json.loads(config)
         model, self._own = told["model"], Tokenizer.from_str(config)
         ids, end = model["vocab"], model["end_of_word_suffix"]
-        self._split = regex.compile(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._split = _plain_pattern(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._inside = [ids[s] for s in _byte_symbols()]
         self._last = [ids[s + end] for s in _byte_symbols()]
         self._rank = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
@@ -65,11 +74,12 @@ class WordPieces:
 
     def words(self, text: str) -> list[str]:
         """The normalised words of a text."""
-        if UNSETTLED.search(text):
-            text = self._own.normalizer.normalize_str(text)
-            return [text[start:end] for _, (start, end) in self._own.pre_tokenizer.pre_tokenize_str(text)]
         # A capital sigma has one small form here, also at the end of a word.
-        return self._split.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        plain = unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}").lower()
+        if not UNSETTLED.search(plain):
+            return self._split.findall(plain)
+        text = self._own.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self._own.pre_tokenizer.pre_tokenize_str(text)]
 
     def merge(self, parts: list[int]) -> list[int]:
         """Merge the neighbours of lowest rank, leftmost first, until none can merge."""
