@@ -99,16 +99,16 @@ def test_the_dictionary_names_columns_without_a_description(spark, sf0001):
 def test_a_repeated_run_replaces_its_counts(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="history-"))
     unknown, known = _sales(spark, [b.sale("V1", "P9"), b.sale("V2")]), _sales(spark, [b.sale("V1")])
-    refresh.record_warn_counts(store, dt.date(2025, 1, 1), {"vendas": unknown})
-    refresh.record_warn_counts(store, dt.date(2025, 2, 1), {"vendas": unknown})
-    history = refresh.record_warn_counts(store, dt.date(2025, 2, 9), {"vendas": known}).where("regra = 'produto_cadastrado'")
-    assert sorted((r["mes"].month, r["linhas"], r["falsos"]) for r in history.collect()) == [(1, 2, 1), (2, 1, 0)]
+    refresh.record_warn_counts(store, dt.datetime(2025, 2, 8), {"vendas": unknown})
+    refresh.record_warn_counts(store, dt.datetime(2025, 2, 9), {"vendas": unknown})
+    history = refresh.record_warn_counts(store, dt.datetime(2025, 2, 9), {"vendas": known}).where("regra = 'produto_cadastrado'")
+    assert sorted((r["execucao"].day, r["linhas"], r["falsos"]) for r in history.collect()) == [(8, 2, 1), (9, 1, 0)]
 
 
 def test_every_refresh_adds_to_the_history(spark, sf0001):
     target = tempfile.mkdtemp(prefix="refresh-history-")
-    refresh.refresh(spark, sf0001, target, dt.date(2025, 5, 20))
+    refresh.refresh(spark, sf0001, target, dt.datetime(2025, 5, 20, 6))
     found = TableStore(spark, target).read(refresh.RULE_HISTORY).collect()
-    assert {(r["mes"], r["regra"]) for r in found} == {
-        (dt.date(2025, 5, 1), rule) for rule in ("produto_cadastrado", "venda_depois_do_cadastro", "preco_plausivel")
+    assert {(r["execucao"], r["regra"]) for r in found} == {
+        (dt.datetime(2025, 5, 20, 6), rule) for rule in ("produto_cadastrado", "venda_depois_do_cadastro", "preco_plausivel")
     }

@@ -31,7 +31,7 @@ RULE_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
-RULE_HISTORY_SCHEMA = "mes date, tabela string, regra string, linhas long, falsos long, nulos long"
+RULE_HISTORY_SCHEMA = "execucao timestamp_ntz, tabela string, regra string, linhas long, falsos long, nulos long"
 
 
 @dataclass(frozen=True)

@@ -168,26 +168,26 @@ def stage_report(run: StagedRun, silver_tables, gold_tables) -> DataFrame:
     return run.read(QUALITY_REPORT)
 
 
-def _write_history(store: TableStore, staged: Staged, month: dt.date, counts: list[tuple]) -> None:
-    first = month.replace(day=1)
-    rows = store.spark.createDataFrame([(first, *row) for row in counts], RULE_HISTORY_SCHEMA)
-    if store.has(RULE_HISTORY):
-        rows = rows.unionByName(store.read(RULE_HISTORY).where(F.col("mes") != first))
+def _write_history(store: TableStore, staged: Staged, run_time: dt.datetime, counts: list[tuple]) -> None:
+    rows = store.spark.createDataFrame([(run_time, *row) for row in counts], RULE_HISTORY_SCHEMA)
+    if store.has(RULE_HISTORY, staged):
+        rows = rows.unionByName(store.read(RULE_HISTORY, staged).where(F.col("execucao") != run_time))
     store.write(staged, RULE_HISTORY, rows.coalesce(1))
 
 
-def stage_history(run: StagedRun, month: dt.date) -> None:
-    """Add the warn-rule counts of a run's silver tables to the stored history, under ``month``."""
+def stage_history(run: StagedRun, run_time: dt.datetime | None = None) -> None:
+    """Add the warn-rule counts of a run's silver tables to the stored history, under the run's time."""
     warned = [row for row in run.rule_rows if row[2] == WARN]
     sizes = {table: run.read(f"silver.{table}").count() for table in {row[0] for row in warned}}
     counts = [(table, rule, sizes[table], false, null) for table, rule, _, false, null in warned]
-    _write_history(run.store, run.staged, month, counts)
+    _write_history(run.store, run.staged, run_time or dt.datetime.now(), counts)
 
 
-def record_warn_counts(store: TableStore, month: dt.date, tables: dict[str, DataFrame]) -> DataFrame:
+def record_warn_counts(store: TableStore, run_time: dt.datetime, tables: dict[str, DataFrame]) -> DataFrame:
     """Measure the warn rules of silver ``tables`` and return the stored history with their counts.
 
-    They replace the counts of an earlier run of the same month. Broken fail rules play no part.
+    They replace the counts of an earlier attempt at the run of ``run_time``. Broken
+    fail rules play no part.
     """
     counts = []
     for name, table in tables.items():
@@ -195,18 +195,19 @@ def record_warn_counts(store: TableStore, month: dt.date, tables: dict[str, Data
         values = rule_values(table, rules)
         counts += [(t, rule, values["rows"], false, null) for t, rule, _, false, null in count_rows(values, rules, name)]
     staged = Staged()
-    _write_history(store, staged, month, counts)
+    _write_history(store, staged, run_time, counts)
     store.publish(staged)
     return store.read(RULE_HISTORY)
 
 
-def refresh(spark: SparkSession, source: str, target: str, month: dt.date | None = None) -> DataFrame:
+def refresh(spark: SparkSession, source: str, target: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Rebuild every table from the raw inputs at ``source`` into the store at ``target``.
 
     Returns the stored quality report. Raises :class:`RefreshFailed`, naming
     every broken fail rule and failed check; then only the report of the failed
     checks is published, as :data:`LAST_REPORT`. The warn-rule counts of a published
-    run join :data:`RULE_HISTORY` under ``month`` (default: the present one).
+    run join :data:`RULE_HISTORY` under ``run_time`` (default: now); a run repeated
+    under the same time replaces its own.
     """
     run = StagedRun(TableStore(spark, target))
     bronze = stage_bronze(run, source)
@@ -220,7 +221,7 @@ def refresh(spark: SparkSession, source: str, target: str, month: dt.date | None
     if failed:
         run.store.publish(Staged({LAST_REPORT: run.staged.tables[LAST_REPORT]}))
         raise RefreshFailed([], ChecksFailed([(r["teste"], r["valor"]) for r in failed]))
-    stage_history(run, month or dt.date.today())
+    stage_history(run, run_time)
     run.store.publish(run.staged)
     return run.store.read(QUALITY_REPORT)
 
