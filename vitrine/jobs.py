@@ -3,6 +3,8 @@
 ``source`` is the folder (or object-store prefix) holding the four raw tables
 as ``<name>.parquet``. Jobs that store tables take a ``target`` store root;
 without one they use a fresh folder under the session's checkpoint directory.
+Report jobs read the tables published at their ``target``; without one they start
+from the raw tables.
 Every job returns a DataFrame; none collects its result.
 """
 
@@ -15,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.checks import assert_passed
 from vitrine.operators.rules import RuleViolation, failures_from, observed
-from vitrine.plans import audits, incremental, quality, refresh, reports, trends
-from vitrine.plans.model import RetailModel
+from vitrine.plans import audits, buyers, incremental, quality, refresh, reports, trends
+from vitrine.plans.model import PublishedModel, RetailModel
 from vitrine.plans.silver import RULES
 from vitrine.schemas import GOLD_SCHEMAS
 from vitrine.session import scratch_path
@@ -25,8 +27,8 @@ from vitrine.sources.store import TableStore
 from vitrine.streaming import streams
 
 
-def _model(spark: SparkSession, source: str) -> RetailModel:
-    return RetailModel(spark, source)
+def _model(spark: SparkSession, source: str, target: str | None = None) -> RetailModel:
+    return RetailModel(spark, source) if target is None else PublishedModel(spark, source, TableStore(spark, target))
 
 
 def _target(spark: SparkSession, target: str | None, purpose: str) -> str:
@@ -268,168 +270,166 @@ def gold_data_dictionary(spark: SparkSession, source: str, target: str | None =
 
 
 # ---------------------------------------------------------------- reports
-def sales_kpis(spark: SparkSession, source: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Commercial dashboard counters: revenue, sales, e-commerce and store sales."""
-    return reports.sales_kpis(_model(spark, source).sales_by_time)
+    return reports.sales_kpis(_model(spark, source, target).sales_by_time)
 
 
-def revenue_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_channel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Revenue per sales channel."""
-    return reports.revenue_by_channel(_model(spark, source).sales_by_time)
+    return reports.revenue_by_channel(_model(spark, source, target).sales_by_time)
 
 
-def revenue_by_weekday(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_weekday(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Revenue per weekday name."""
-    return reports.revenue_by_weekday(_model(spark, source).sales_by_time)
+    return reports.revenue_by_weekday(_model(spark, source, target).sales_by_time)
 
 
-def revenue_by_date(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Revenue per calendar day with sales."""
-    return reports.revenue_by_date(_model(spark, source).sales_by_time)
+    return reports.revenue_by_date(_model(spark, source, target).sales_by_time)
 
 
-def revenue_by_hour(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_hour(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Revenue per hour of day."""
-    return reports.revenue_by_hour(_model(spark, source).sales_by_time)
+    return reports.revenue_by_hour(_model(spark, source, target).sales_by_time)
 
 
-def top_products(spark: SparkSession, source: str, k: int | None = 15) -> DataFrame:
+def top_products(spark: SparkSession, source: str, k: int | None = 15, target: str | None = None) -> DataFrame:
     """The k (default 15) highest-revenue products with their sales figures."""
-    return reports.top_products(_model(spark, source).first_products(k), k)
+    return reports.top_products(_model(spark, source, target).first_products(k), k)
 
 
-def revenue_by_category_top(spark: SparkSession, source: str, k: int | None = 15) -> DataFrame:
+def revenue_by_category_top(
+    spark: SparkSession, source: str, k: int | None = 15, target: str | None = None
+) -> DataFrame:
     """Revenue per category over the top-k products only, as the dashboard chart counts it."""
-    return reports.revenue_by_category_top(_model(spark, source).first_products(k), k)
+    return reports.revenue_by_category_top(_model(spark, source, target).first_products(k), k)
 
 
-def top_products_per_category(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+def top_products_per_category(spark: SparkSession, source: str, k: int = 3, target: str | None = None) -> DataFrame:
     """The k best-selling products by revenue inside each category."""
-    return reports.top_products_per_category(_model(spark, source).sales_by_product, k)
+    return reports.top_products_per_category(_model(spark, source, target).sales_by_product, k)
 
 
 def filter_channels(
-    spark: SparkSession, source: str, canais: Iterable[str] | None = None
+    spark: SparkSession, source: str, canais: Iterable[str] | None = None, target: str | None = None
 ) -> DataFrame:
     """The time mart under the multi-select channel filter (empty keeps all rows)."""
-    return reports.filter_channels(_model(spark, source).sales_by_time, canais)
+    return reports.filter_channels(_model(spark, source, target).sales_by_time, canais)
 
 
 def filter_dates(
-    spark: SparkSession, source: str, inicio: dt.date | None = None, fim: dt.date | None = None
+    spark: SparkSession, source: str, inicio: dt.date | None = None, fim: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
     """The time mart under the inclusive date-range filter."""
-    return reports.filter_dates(_model(spark, source).sales_by_time, inicio, fim)
+    return reports.filter_dates(_model(spark, source, target).sales_by_time, inicio, fim)
 
 
 def channel_filter_options(
-    spark: SparkSession, source: str, inicio: dt.date | None = None, fim: dt.date | None = None
+    spark: SparkSession, source: str, inicio: dt.date | None = None, fim: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
     """Every channel the filter offers, with its row count under the date filter."""
-    return reports.channel_filter_options(_model(spark, source).sales_by_time, inicio, fim)
+    return reports.channel_filter_options(_model(spark, source, target).sales_by_time, inicio, fim)
 
 
 def date_filter_options(
-    spark: SparkSession, source: str, canais: Iterable[str] | None = None
+    spark: SparkSession, source: str, canais: Iterable[str] | None = None, target: str | None = None
 ) -> DataFrame:
     """Every date the filter offers, with its row count under the channel filter."""
-    return reports.date_filter_options(_model(spark, source).sales_by_time, canais)
+    return reports.date_filter_options(_model(spark, source, target).sales_by_time, canais)
 
 
 def filtered_revenue_by_date(
-    spark: SparkSession,
-    source: str,
-    canais: Iterable[str] | None = None,
-    inicio: dt.date | None = None,
-    fim: dt.date | None = None,
+    spark: SparkSession, source: str, canais: Iterable[str] | None = None, inicio: dt.date | None = None, fim: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
     """Daily revenue, sales and items with both dashboard filters applied."""
-    return reports.filtered_revenue_by_date(_model(spark, source).sales_by_time, canais, inicio, fim)
+    return reports.filtered_revenue_by_date(_model(spark, source, target).sales_by_time, canais, inicio, fim)
 
 
-def price_tier_counts(spark: SparkSession, source: str) -> DataFrame:
+def price_tier_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catalogue size, sales and revenue per price tier."""
-    m = _model(spark, source)
+    m = _model(spark, source, target)
     return reports.price_tier_counts(m.products, m.sales)
 
 
-def revenue_by_state_channel(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_state_channel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sales, items, revenue and distinct buyers per customer state and channel."""
-    m = _model(spark, source)
+    m = _model(spark, source, target)
     return reports.revenue_by_state_channel(m.sales, m.customers)
 
 
-def revenue_by_segment_channel(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_segment_channel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sales, revenue and distinct buyers per segment, channel and month."""
-    m = _model(spark, source)
+    m = _model(spark, source, target)
     return reports.revenue_by_segment_channel(m.sales, m.customer_totals)
 
 
-def daily_unique_customers(spark: SparkSession, source: str) -> DataFrame:
+def daily_unique_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Exact distinct buyers per day and channel, plus an all-channel row per day."""
-    return reports.daily_unique_customers(_model(spark, source).sales)
+    return reports.daily_unique_customers(_model(spark, source, target).sales)
 
 
-def pricing_kpis(spark: SparkSession, source: str) -> DataFrame:
+def pricing_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Pricing dashboard counters: products analysed, dearer than all, cheaper than all, suspicious."""
-    return reports.pricing_kpis(_model(spark, source).price_competitiveness)
+    return reports.pricing_kpis(_model(spark, source, target).price_competitiveness)
 
 
-def price_position_counts(spark: SparkSession, source: str) -> DataFrame:
+def price_position_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Products per price-position class."""
-    return reports.price_position_counts(_model(spark, source).price_competitiveness)
+    return reports.price_position_counts(_model(spark, source, target).price_competitiveness)
 
 
-def price_gap_by_category(spark: SparkSession, source: str) -> DataFrame:
+def price_gap_by_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Mean percentage gap to the competitor mean, per category."""
-    return reports.price_gap_by_category(_model(spark, source).price_competitiveness)
+    return reports.price_gap_by_category(_model(spark, source, target).price_competitiveness)
 
 
-def price_position_by_category(spark: SparkSession, source: str) -> DataFrame:
+def price_position_by_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Products per category and price-position class."""
-    return reports.price_position_by_category(_model(spark, source).price_competitiveness)
+    return reports.price_position_by_category(_model(spark, source, target).price_competitiveness)
 
 
-def most_overpriced(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+def most_overpriced(spark: SparkSession, source: str, k: int = 20, target: str | None = None) -> DataFrame:
     """The k (default 20) products furthest above the competitor mean."""
-    return reports.most_overpriced(_model(spark, source).price_competitiveness, k)
+    return reports.most_overpriced(_model(spark, source, target).price_competitiveness, k)
 
 
-def suspicious_products(spark: SparkSession, source: str) -> DataFrame:
+def suspicious_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Products with a suspicious quote and how many of their quotes are suspicious."""
-    m = _model(spark, source)
+    m = _model(spark, source, target)
     return reports.suspicious_products(m.price_competitiveness, m.quotes)
 
 
-def competitor_price_summary(spark: SparkSession, source: str) -> DataFrame:
+def competitor_price_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Per competitor: products quoted, cheaper/dearer/equal quotes, suspicious quotes, mean ratio."""
-    m = _model(spark, source)
+    m = _model(spark, source, target)
     return reports.competitor_price_summary(m.quotes, m.products)
 
 
-def customer_kpis(spark: SparkSession, source: str) -> DataFrame:
+def customer_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customer dashboard counters: customers, VIPs, overall ticket and the largest customer."""
-    return reports.customer_kpis(_model(spark, source).customer_totals)
+    return reports.customer_kpis(_model(spark, source, target).customer_totals)
 
 
-def segment_counts(spark: SparkSession, source: str) -> DataFrame:
+def segment_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customers and revenue per segment."""
-    return reports.segment_counts(_model(spark, source).customer_totals)
+    return reports.segment_counts(_model(spark, source, target).customer_totals)
 
 
-def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_region(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customer revenue and customers per region."""
-    return reports.revenue_by_region(_model(spark, source).customer_totals)
+    return reports.revenue_by_region(_model(spark, source, target).customer_totals)
 
 
-def top_customers(spark: SparkSession, source: str, k: int | None = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: str, k: int | None = 10, target: str | None = None) -> DataFrame:
     """The k (default 10) highest-revenue customers."""
-    return reports.top_customers(_model(spark, source).first_customers(k), k)
+    return reports.top_customers(_model(spark, source, target).first_customers(k), k)
 
 
-def customer_detail(spark: SparkSession, source: str) -> DataFrame:
+def customer_detail(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One row per customer in revenue-rank order."""
-    return reports.customer_detail(_model(spark, source).customer_segments)
+    return reports.customer_detail(_model(spark, source, target).customer_segments)
 
 
 # ------------------------------------------------------- stored-table jobs
@@ -571,3 +571,38 @@ def products_bought_together(
 def product_demand_forecast(spark: SparkSession, source: str, corte: dt.date | None = None) -> DataFrame:
     """Units of each product expected in the 28 days from ``corte``, and those really sold."""
     return trends.product_demand_forecast(_model(spark, source).sales, corte)
+
+
+def competitor_price_at_sale(spark: SparkSession, source: str) -> DataFrame:
+    """Each sale with the latest competitor price collected before it, and our distance from it in percent."""
+    m = _model(spark, source)
+    return trends.competitor_price_at_sale(m.sales, m.raw("preco_competidores"))
+
+
+def discounts_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Per month and category, what sales at list prices would have brought and what discounts cost."""
+    m = _model(spark, source)
+    return trends.discounts_by_category(m.sales, m.products)
+
+
+def unusual_sales_days(spark: SparkSession, source: str, limite: int = 6) -> DataFrame:
+    """Every day's revenue against the same weekdays around it, with peaks and drops named."""
+    return trends.unusual_sales_days(_model(spark, source).sales, limite)
+
+
+def spend_percentiles_by_region(spark: SparkSession, source: str) -> DataFrame:
+    """What half, 90 % and 99 % of the buyers of each region do not spend more than."""
+    return trends.spend_percentiles_by_region(_model(spark, source).customer_totals)
+
+
+def unique_customers_for_filter(
+    spark: SparkSession, source: str, filtros: Iterable[tuple[dt.date, dt.date, str]] | None = None, target: str | None = None
+) -> DataFrame:
+    """Distinct buyers, sales and revenue for any dates and channels, from the summaries stored at ``target``.
+
+    The summaries are written first if the store has none.
+    """
+    store = TableStore(spark, _target(spark, target, "buyers"))
+    if not store.has(buyers.SUMMARIES):
+        buyers.store_summaries(store, _model(spark, source).sales)
+    return buyers.unique_customers_for_filter(store.read(buyers.SUMMARIES), filtros)

@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.ranking import first_ranked
+from vitrine.operators.ranking import first_ranked, top_ranked
 from vitrine.plans import gold, silver
 from vitrine.sources.raw import RAW_TABLES, read_raw
+from vitrine.sources.store import TableStore
 
 
 class RetailModel:
@@ -113,3 +114,39 @@ class RetailModel:
             "vendas_detalhadas": lambda: self.sales_detail,
             "precos_competitividade": lambda: self.price_competitiveness,
         }[name]()
+
+
+class PublishedModel(RetailModel):
+    """The tables that a refresh has published at a store; any it lacks are built from the raw inputs.
+
+    Reports then read a small mart instead of all sale lines.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, store: TableStore):
+        super().__init__(spark, source)
+        self.published = store.tables()
+        for attribute, table in {
+            "products": "silver.produtos",
+            "customers": "silver.clientes",
+            "sales": "silver.vendas",
+            "quotes": "silver.preco_competidores",
+            "sales_by_time": "gold.vendas_temporais",
+            "sales_by_product": "gold.vendas_produtos",
+            "customer_segments": "gold.clientes_segmentacao",
+            "sales_detail": "gold.vendas_detalhadas",
+            "price_competitiveness": "gold.precos_competitividade",
+        }.items():
+            if table in self.published:
+                setattr(self, attribute, store.read_stored(self.published[table]))  # in place of the cached one
+        if "gold.clientes_segmentacao" in self.published:
+            self.customer_totals = self.customer_segments.drop("ranking_receita")
+
+    def first_customers(self, k: int | None) -> DataFrame:
+        if "gold.clientes_segmentacao" not in self.published:
+            return super().first_customers(k)
+        return top_ranked(self.customer_segments, "ranking_receita", k)
+
+    def first_products(self, k: int | None) -> DataFrame:
+        if "gold.vendas_produtos" not in self.published:
+            return super().first_products(k)
+        return top_ranked(self.sales_by_product, "ranking_receita", k)

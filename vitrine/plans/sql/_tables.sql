@@ -211,3 +211,9 @@ g_precos AS (
     JOIN g_estatisticas_cotacao q ON p.id_produto = q.id_produto
     LEFT JOIN g_totais_produto t ON p.id_produto = t.id_produto
 ),
+dias AS (
+    SELECT CAST(c.dia AS DATE) AS data, CAST(coalesce(sum(v.receita), 0) AS DECIMAL(20, 2)) AS receita
+    FROM (SELECT unnest(generate_series(min(data), max(data), INTERVAL 1 DAY)) AS dia FROM s_vendas) c
+    LEFT JOIN s_vendas v ON v.data = CAST(c.dia AS DATE)
+    GROUP BY 1
+)
