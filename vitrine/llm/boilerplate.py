@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import cut_lineage, row_key
-
+from vitrine.llm.common import cut_lineage, row_key, unused_name
 
 #: Line keys (8 bytes each) up to which lines to drop are sent to every task.
 BROADCAST_KEYS = 1_000_000
@@ -47,12 +46,12 @@ def _without(text: str, keys: Column, stays: Callable[[Column], Column] = lambda
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 2
 ) -> DataFrame:
     """The boilerplate of each host: ``host``, ``keys`` (line keys).
 
     A line is boilerplate if more than ``ratio`` of the host's pages and at least
-    ``min_pages`` contain it. A host has at most 1 / ``ratio`` times as many such
+    ``min_pages`` (a line on one page is not repeated) contain it. A host has at most 1 / ``ratio`` times as many such
     lines as an average page of it has lines, so ``keys`` stays short.
     """
     pages = docs.select(F.col(host).alias("host"), F.array_distinct(_line_keys(text)).alias("keys"))
@@ -71,7 +70,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 2
 ) -> DataFrame:
     """Remove each host's boilerplate lines from ``text``; all other columns and rows stay.
 
@@ -80,14 +79,13 @@ def drop_boilerplate(
     with an empty text. Null texts stay null; rows without a host are one host of
     their own. Repeated rows count as pages of their own.
     """
-    frequent = cut_lineage(
-        boilerplate_lines(docs, host, text, ratio, min_pages).select(F.struct("host", "keys").alias("_boilerplate"))
-    )
+    found = unused_name(docs, "_boilerplate")
+    frequent = cut_lineage(boilerplate_lines(docs, host, text, ratio, min_pages).select(F.struct("host", "keys").alias(found)))
     # Sent to the texts where it is small; beyond that both sides shuffle by host.
-    if (frequent.agg(F.sum(F.size("_boilerplate.keys"))).first()[0] or 0) <= BROADCAST_KEYS:
+    if (frequent.agg(F.sum(F.size(f"{found}.keys"))).first()[0] or 0) <= BROADCAST_KEYS:
         frequent = F.broadcast(frequent)
-    cleaned = _without(text, F.col("_boilerplate.keys"))
-    joined = docs.join(frequent, F.col(host).eqNullSafe(F.col("_boilerplate.host")), "left")
+    cleaned = _without(text, F.col(f"{found}.keys"))
+    joined = docs.join(frequent, F.col(host).eqNullSafe(F.col(f"{found}.host")), "left")
     return joined.select(*[(cleaned if c == text else F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
@@ -113,14 +111,15 @@ def drop_shared_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     if shared.count() <= BROADCAST_KEYS:
         shared = F.broadcast(shared)
+    row, gone = unused_name(docs, "_row"), unused_name(docs, "_surplus")
     surplus = cut_lineage(
         held.join(shared, F.col("key") == F.col("_key"))
         .where("row != _first")
-        .groupBy(F.col("row").alias("_row"))
-        .agg(F.collect_set("key").alias("_surplus"))
+        .groupBy(F.col("row").alias(row))
+        .agg(F.collect_set("key").alias(gone))
     )
-    if (surplus.agg(F.sum(F.size("_surplus"))).first()[0] or 0) <= BROADCAST_KEYS:
+    if (surplus.agg(F.sum(F.size(gone))).first()[0] or 0) <= BROADCAST_KEYS:
         surplus = F.broadcast(surplus)
-    cleaned = _without(text, F.col("_surplus"), lambda line: ~_is_passage(line))
-    joined = docs.join(surplus, row_key("doc_id", text) == F.col("_row"), "left")
+    cleaned = _without(text, F.col(gone), lambda line: ~_is_passage(line))
+    joined = docs.join(surplus, row_key("doc_id", text) == F.col(row), "left")
     return joined.select(*[(cleaned if c == text else F.col(f"`{c}`")).alias(c) for c in docs.columns])

@@ -35,6 +35,14 @@ def fold(doc_id: str = "doc_id", folds: int = 4) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store a result in the shared checkpoint folder, so a lost executor costs no recomputation."""
     checkpoint_root(df.sparkSession)

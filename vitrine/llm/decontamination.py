@@ -32,6 +32,8 @@ LEAST_SEEDS = 8
 STRETCH = 4
 #: Shorter items count only as exact copies, as an edited one cannot be told from chance.
 LEAST_WORDS = 8
+#: Items shorter still, such as "Yes", occur in any text: they count only where they are all of it.
+COPIED_WORDS = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the item's own score that an alignment must reach.
 SIMILARITY = 0.5
@@ -127,6 +129,8 @@ class Benchmark:
         """The short items that a text of these words holds word for word."""
         held, data = {}, numbers.tobytes()
         for size, known in self.short.items():
+            if size < COPIED_WORDS and size != len(numbers):
+                continue
             for at in range(0, len(data) - 8 * size + 1, 8):
                 for item in known.get(data[at : at + 8 * size], ()):
                     held[item] = 1.0

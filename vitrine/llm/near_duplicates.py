@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import cut_lineage, mix, row_key, utf8
+from vitrine.llm.common import cut_lineage, mix, row_key, unused_name, utf8
 from vitrine.llm.components import connected_components
 
 WORDS = 5
@@ -305,9 +305,11 @@ def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     of each other, but of fully repeated rows only one stays.
     """
     kept = near_duplicates(docs, percent).where("row = first_row").select(F.col("row").alias("_kept")).distinct()
+    row = unused_name(docs, "_row")
+    kept = kept.withColumnRenamed("_kept", unused_name(docs, "_kept"))
     return (
-        docs.withColumn("_row", row_key())
-        .join(kept, F.col("_row") == F.col("_kept"))
-        .dropDuplicates(["_row"])
+        docs.withColumn(row, row_key())
+        .join(kept, F.col(row) == kept[kept.columns[0]])
+        .dropDuplicates([row])
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

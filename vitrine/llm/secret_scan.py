@@ -122,7 +122,8 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
     rest = [s for s in long if reached[bisect_left(starts, s[1])] <= s[0]]
     if rest:
         chances = [ordinary_chance(text[start:end]) for start, end in rest]
-        accepted = _discoveries(chances)
+        # Strings that fail the battery are no candidates, so they don't raise the bar for the others.
+        accepted = _discoveries([chance for chance in chances if chance < 1])
         found += [("random", *span) for span, chance in zip(rest, chances, strict=True) if chance <= accepted]
     return sorted(found, key=lambda s: s[1])
 

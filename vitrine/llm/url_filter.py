@@ -1,8 +1,8 @@
 """Allow or block URLs by rules, and by a model where no rule fits.
 
 The model is a gradient-boosted forest on lexical features of the URL: lengths,
-depth, digits, entropy, parameters, and how often URLs of the same suffix are
-blocked. It learns from the URLs that the rules decide. Everything runs as
+depth, digits, entropy, parameters, its words, and how often other URLs of the same
+suffix are blocked. It learns from the URLs that the rules decide. Everything runs as
 DataFrame expressions and Spark ML.
 """
 
@@ -11,12 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import cut_lineage
 
+#: Numbers that the words of a URL are hashed to.
+WORD_BUCKETS = 256
 #: Most labelled URLs that the forest is fitted on.
 FIT_ROWS = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -89,8 +91,50 @@ def _lexical(urls: DataFrame) -> DataFrame:
         "entropy": _entropy(F.col("host")),
         "parameters": F.size(F.split(url, "[?&]")) - 1,
     }
-    return urls.withColumns({name: value.cast("double") for name, value in counted.items()}).withColumn(
-        "suffix", F.substring_index("host", ".", -2)
+    counted = {name: value.cast("double") for name, value in counted.items()}
+    words = F.filter(F.split(F.concat_ws("/", "host", "path"), "[^\\p{L}\\p{N}]+"), lambda word: word != "")
+    return urls.withColumns({**counted, "suffix": F.substring_index("host", ".", -2), "words": words})
+
+
+class UrlModel:
+    """A forest that tells blocked from allowed URLs, fitted on rows of :func:`_lexical` with a 0/1 ``label``."""
+
+    def __init__(self, known: DataFrame) -> None:
+        # At most one row for each labelled URL.
+        self._suffixes = cut_lineage(known.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count(F.lit(1)).alias("urls")))
+        self._words = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="word_buckets")
+        self._assemble = VectorAssembler(inputCols=[*FEATURES, "word_buckets"], outputCol="features")
+        # A label in its own suffix's share would give itself away, so each tenth takes its shares from the others.
+        tenth = Window.partitionBy("suffix", F.pmod(F.xxhash64("url"), F.lit(10)))
+        own = known.withColumns({"_blocked": F.sum("label").over(tenth), "_urls": F.count(F.lit(1)).over(tenth)})
+        learned = self._features(own, F.col("_blocked"), F.col("_urls")).select("features", "label")
+        self._forest = GBTClassifier(maxDepth=4, maxIter=10, seed=7).fit(learned.coalesce(4))
+
+    def _features(self, urls: DataFrame, own: Column, count: Column) -> DataFrame:
+        share = F.coalesce((F.col("blocked") - own + 1) / (F.col("urls") - count + 2), F.lit(0.5))
+        joined = urls.join(F.broadcast(self._suffixes), "suffix", "left").withColumn("suffix_share", share)
+        return self._assemble.transform(self._words.transform(joined))
+
+    def judge(self, urls: DataFrame) -> DataFrame:
+        """Add ``prediction``: 1 for a URL to block, else 0."""
+        return self._forest.transform(self._features(urls, F.lit(0), F.lit(0)))
+
+
+def _decided(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The pages' URLs with their features, and the rule and verdict where one fits."""
+    return _lexical(
+        pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+        .withColumns({"rule": _longest_rule(rules, "name"), "decided": _longest_rule(rules, "verdict")})
+    )
+
+
+def labelled_urls(urls: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` URLs that rules decide, with ``label`` 1 where they block: the lowest by a hash of the URL."""
+    return cut_lineage(
+        urls.where("decided is not null")
+        .select("url", "suffix", "words", *FEATURES[:-1], (F.col("decided") == "block").cast("double").alias("label"))
+        .orderBy(F.xxhash64("url"), "url")
+        .limit(rows)
     )
 
 
@@ -103,29 +147,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], rows: int = FIT_ROWS) -> Dat
     decide; if those have one verdict only, it is everyone's (``allow`` without
     any). Repeated rows are judged each; other columns are ignored.
     """
-    judged = _lexical(
-        pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-        .withColumns({"rule": _longest_rule(rules, "name"), "decided": _longest_rule(rules, "verdict")})
-    )
-    known = cut_lineage(
-        judged.where("decided is not null")
-        .select("suffix", *FEATURES[:-1], (F.col("decided") == "block").cast("double").alias("label"))
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(rows)
-    )
-    shares = known.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_share"))
-
-    def with_suffix(urls: DataFrame) -> DataFrame:
-        # At most one row for each of the labelled URLs above.
-        return urls.join(F.broadcast(shares), "suffix", "left").fillna(0.5, ["suffix_share"])
-
+    judged = _decided(pages, rules)
+    known = labelled_urls(judged, rows)
     seen = {r["label"] for r in known.select("label").distinct().collect()}
     found = ["page_id", "host", "path", "rule"]
     if len(seen) < 2:
         only = "block" if seen == {1.0} else "allow"
         return judged.select(*found, F.coalesce("decided", F.lit(only)).alias("verdict"))
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = GBTClassifier(maxDepth=4, maxIter=10, seed=7).fit(assemble.transform(with_suffix(known)).coalesce(4))
-    scored = forest.transform(assemble.transform(with_suffix(judged)))
     model = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return scored.select(*found, F.coalesce("decided", model).alias("verdict"))
+    return UrlModel(known).judge(judged).select(*found, F.coalesce("decided", model).alias("verdict"))
