@@ -112,3 +112,13 @@ def test_every_refresh_adds_to_the_history(spark, sf0001):
     assert {(r["execucao"], r["regra"]) for r in found} == {
         (dt.datetime(2025, 5, 20, 6), rule) for rule in ("produto_cadastrado", "venda_depois_do_cadastro", "preco_plausivel")
     }
+
+
+def test_a_planted_price_effect_is_recovered(spark):
+    rows = [("Livros", gap, 100 - 2 * gap) for gap in (-10, 0, 5, 20)]
+    rows += [("Moda", 5, 1), ("Moda", 5, 2), ("Moda", 5, 9), (None, 1, 7), (None, 2, 8), ("Livros", None, 5)]
+    prices = spark.createDataFrame(rows, "categoria string, diferenca_pct_vs_media int, itens_vendidos long")
+    found = {r["categoria"]: tuple(r)[1:] for r in trends.price_gap_effect(prices).collect()}
+    assert found["Livros"] == (4, pytest.approx(-2), pytest.approx(100), pytest.approx(0, abs=1e-6))
+    assert found["Moda"] == (3, None, None, None) and found["Não cadastrado"] == (2, None, None, None)
+    assert found["todas"][0] == 9 and found["todas"][3] > 0

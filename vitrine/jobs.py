@@ -14,10 +14,23 @@ import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.checks import assert_passed
 from vitrine.operators.rules import RuleViolation, failures_from, observed
-from vitrine.plans import audits, buyers, incremental, quality, refresh, reports, trends
+from vitrine.plans import (
+    audits,
+    buyers,
+    changes,
+    duplicates,
+    hourly,
+    incremental,
+    quality,
+    recommendations,
+    refresh,
+    reports,
+    trends,
+)
 from vitrine.plans.model import PublishedModel, RetailModel
 from vitrine.plans.silver import RULES
 from vitrine.schemas import GOLD_SCHEMAS
@@ -514,6 +527,20 @@ def stream_latest_quotes(spark: SparkSession, source: str, target: str | None =
     return TableStore(spark, root).read(incremental.QUOTES)
 
 
+def live_hourly_revenue(
+    spark: SparkSession, source: str, target: str | None = None, tolerancia: dt.timedelta = dt.timedelta(hours=24)
+) -> DataFrame:
+    """Stream the raw sale lines and publish each hour's revenue once it is closed, later lines kept apart."""
+    root = _target(spark, target, "stream-hours")
+    # Every micro-batch looks products up, so they are cleaned once.
+    products = _model(spark, source).products.checkpoint()
+    path = raw_path(source, "vendas")
+    _await(streams.hourly_revenue(spark, path, products, root, f"{root}/_progress/hours", tolerancia))
+    store = TableStore(spark, root)
+    hourly.close_open_hours(store)
+    return hourly.hourly_revenue(store)
+
+
 # ---------------------------------------------------------- added reports
 def customer_recency(spark: SparkSession, source: str) -> DataFrame:
     """Per registered customer: last purchase, days since it, purchases in the last 30 and 90 days."""
@@ -606,3 +633,42 @@ def unique_customers_for_filter(
     if not store.has(buyers.SUMMARIES):
         buyers.store_summaries(store, _model(spark, source).sales)
     return buyers.unique_customers_for_filter(store.read(buyers.SUMMARIES), filtros)
+
+
+def price_gap_effect(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Per category, how units sold change with our price gap to the competitors' mean."""
+    return trends.price_gap_effect(_model(spark, source, target).price_competitiveness)
+
+
+def duplicate_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Pairs of customers of one state with nearly the same name, who may be one person."""
+    return duplicates.duplicate_customers(_model(spark, source, target).customers)
+
+
+def product_recommendations(spark: SparkSession, source: str, corte: dt.date, target: str | None = None) -> DataFrame:
+    """Ten products for each customer who bought before ``corte``, none of them bought before."""
+    sales = _model(spark, source, target).sales.where(F.col("id_cliente") != trends.WALK_IN_CUSTOMER)
+    purchases = sales.select(F.col("id_cliente").alias("comprador"), "id_produto", "data").dropna()
+    return recommendations.recommend_products(purchases, corte)
+
+
+def rejected_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The rows that stop a refresh, with the fail rules that each breaks."""
+    m = _model(spark, source)
+    return audits.rejected_rows({name: m.silver_table(name) for name in RULES})
+
+
+def refresh_changes(spark: SparkSession, target: str, antes: int | None = None, depois: int | None = None) -> DataFrame:
+    """What changed in each gold column between two published versions of a store; by default the last two."""
+    store = TableStore(spark, target)
+    versions = store.versions()
+    older, newer = (
+        {name: store.read_stored(tables[f"gold.{name}"]) for name in changes.GOLD_KEYS}
+        for tables in (store.tables_at(antes or versions[-2]), store.tables_at(depois or versions[-1]))
+    )
+    return changes.gold_changes(older, newer)
+
+
+def stored_versions(spark: SparkSession, target: str) -> DataFrame:
+    """Per table of a store, the data folders that no snapshot names, with their size."""
+    return TableStore(spark, target).leftovers()

@@ -80,6 +80,13 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def rejected(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break a fail rule, with the names of all that they break in ``regras``, sorted."""
+    guards = sorted((r for r in rules if r.level == FAIL), key=lambda r: r.name)
+    broken = [F.when(~F.coalesce(F.expr(r.condition), F.lit(False)), F.lit(r.name)) for r in guards]
+    return df.withColumn("regras", F.array_compact(F.array(*broken))).where(F.size("regras") > 0)
+
+
 def failures_from(
     values: dict[str, int], rules: Sequence[Rule]
 ) -> tuple[dict[str, tuple[int, int]], dict[str, tuple[int, int]]]:

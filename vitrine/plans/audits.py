@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine import functions as fx
 from vitrine.operators.checks import side_by_side, union_all
-from vitrine.operators.rules import rule_counts
+from vitrine.operators.rules import rejected, rule_counts
 from vitrine.plans import silver
 from vitrine.schemas import MONEY_TOTAL
 
@@ -179,3 +179,21 @@ def rule_violation_counts(silver_tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         [rule_counts(silver_tables[t], rules, t) for t, rules in silver.RULES.items()]
     )
+
+
+def rejected_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The silver rows that break fail rules and so stop a refresh, with every rule they break.
+
+    ``tables`` maps the silver table names to their rows before any rule is enforced.
+    """
+    return union_all(
+        [
+            rejected(df, silver.RULES[name]).select(
+                F.lit(name).alias("tabela"),
+                F.col(RAW_KEYS[name][0]).alias("id"),
+                (F.col("nome_concorrente") if "nome_concorrente" in df.columns else F.lit(None).cast("string")).alias("nome_concorrente"),
+                "regras",
+            )
+            for name, df in tables.items()
+        ]
+    )

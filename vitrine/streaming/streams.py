@@ -13,11 +13,13 @@ any point followed by a restart neither loses nor repeats a row:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.rules import enforce
-from vitrine.plans import incremental, silver
+from vitrine.plans import hourly, incremental, silver
 from vitrine.schemas import RAW_SCHEMAS
 from vitrine.sources.raw import check_schema
 from vitrine.sources.store import Staged, TableStore
@@ -144,3 +146,23 @@ def latest_quotes(
             batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, once)
+
+
+def hourly_revenue(
+    spark: SparkSession,
+    source: str,
+    products: DataFrame,
+    store_root: str,
+    checkpoint: str,
+    tolerance: dt.timedelta = dt.timedelta(hours=24),
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Publish each hour's revenue once a sale ``tolerance`` later has arrived, and keep later lines apart."""
+    stream = sale_stream(spark, source, max_files_per_trigger)
+    store = TableStore(spark, store_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        hourly.add_lines(store, silver.clean_sales(batch, products), _batch_name(batch, batch_id), tolerance)
+
+    return _start(stream.writeStream.foreachBatch(merge), checkpoint, once)
