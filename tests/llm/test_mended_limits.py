@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm import boilerplate, decontamination, jobs, near_duplicates, secret_scan, url_filter
+from vitrine.llm import boilerplate, decontamination, jobs, near_duplicates, packing, secret_scan, url_filter
 
 
 def test_a_common_word_is_no_contamination(spark):
@@ -57,3 +58,12 @@ def test_the_url_model_beats_the_commonest_verdict(spark, data_dir):
         F.avg(((F.col("prediction") == 1) == (F.col("decided") == "block")).cast("int")), F.avg((F.col("decided") == "allow").cast("int"))
     ).first()
     assert right > 0.93 and commonest < 0.8
+
+
+def test_remembered_words_are_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 20_000)
+    encoder = packing.WordTokenizer(packing.default_ranks_file())
+    for n in range(60):
+        text = f"the start {chr(0x4E00 + n) * 1000} and {n} the end"
+        assert encoder.encode(text) == encoder._encode(text)
+        assert sum(map(sys.getsizeof, encoder._known)) < 30_000

@@ -15,6 +15,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from vitrine.llm.common import utf8
 
 #: How a byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of words and their tokens that a worker remembers before it starts afresh.
+REMEMBERED = 1 << 27
+#: Bytes that a remembered word takes besides itself and its tokens.
+ENTRY = 100
 #: Where a text spells this out, it is one token, numbered after the last rank.
 TEXT_END = "<|endoftext|>"
 
@@ -44,6 +47,7 @@ class WordTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
         self._known: dict[str, bytes | None] = {}
+        self._held = 0
 
     def _encode(self, text: str) -> bytes:
         return np.asarray(self._bpe.encode(text, allowed_special="all"), dtype="<u4").tobytes()
@@ -54,14 +58,16 @@ class WordTokenizer:
         if not words or not first or first[-1].isspace():
             return self._encode(text)
         known = self._known
-        if len(known) > REMEMBERED_WORDS:
+        if self._held > REMEMBERED:
             known.clear()
+            self._held = 0
         for word in {*words}.difference(known):
             # Next to other white space a space need not begin a token.
             apart = word and not word[0].isspace() and not word[-1].isspace()
-            known[word] = self._encode(" " + word) if apart else None
-        tokens = [*map(known.__getitem__, words)]
-        return self._encode(text) if None in tokens else self._encode(first) + b"".join(tokens)
+            tokens = known[word] = self._encode(" " + word) if apart else None
+            self._held += ENTRY + getsizeof(word) + getsizeof(tokens)
+        parts = [*map(known.__getitem__, words)]
+        return self._encode(text) if None in parts else self._encode(first) + b"".join(parts)
 
 
 @lru_cache(maxsize=2)
