@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests import builders as b
 from vitrine.operators.skew import hot_keys, salted_lookup
+from vitrine.plans.silver import clean_products, clean_sales
 
 
 def test_hot_keys_are_bounded_and_found(spark):
@@ -25,3 +27,10 @@ def test_salted_lookup_equals_plain_join(spark):
         salted = salted_lookup(fact, dim, "k", F.col("id"), {"hot": 8, "k3": 2}, how=how)
         assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
         assert salted.columns == plain.columns
+
+
+def test_derived_sale_columns_are_made_after_the_product_join(spark):
+    cleaned = clean_sales(b.sales(spark, [b.sale("V1")]), clean_products(b.products(spark, [b.product("P1")])))
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS dia_semana#") < plan.index("Join LeftOuter")
+    assert [tuple(r) for r in cleaned.select("id_venda", "receita", "produto_cadastrado").collect()] == [("V1", 10, True)]
