@@ -35,3 +35,14 @@ def test_a_buyer_counts_once_in_every_subtotal(spark):
     assert found["2025-06", "todos", "Sudeste", "todos"] == (2, 1)
     assert found["todos", "todos", None, "Não cadastrado"] == (1, 1)
     assert found["todos", "loja_fisica", "todos", "todos"] == (1, 1)
+
+
+def test_the_cube_shuffles_cells_and_not_a_buyer_for_every_subtotal(spark):
+    products = silver.clean_products(b.products(spark, [b.product("P1")]))
+    customers = silver.clean_customers(b.customers(spark, [b.customer("C1")]))
+    cube = reports.sales_cube(silver.clean_sales(b.sales(spark, [b.sale("V1")]), products), products, customers)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    after_subtotals = plan[: max(plan.rfind("Generate explode"), plan.rfind("Expand ["))]
+    exchanges = [line for line in after_subtotals.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not [line for line in exchanges if "id_cliente" in line]

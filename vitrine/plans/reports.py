@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -601,7 +602,9 @@ def sales_cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Sales, items, revenue and distinct buyers by month, channel, region and category, with all subtotals.
 
     A subtotal has 'todos' in the columns it sums over. Regions join sales that
-    are already added up per buyer.
+    are already added up per buyer, and each buyer's subtotals are built in the
+    task that holds all rows of the buyer. They then add up to the cube, so only
+    its cells are shuffled and no buyer IDs.
     """
     categories = products.select("id_produto", F.col("categoria").alias("_categoria"))
     lines = sales.join(categories, on="id_produto", how="left").select(
@@ -613,17 +616,35 @@ def sales_cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         "receita",
     )
     buyers = customers.select("id_cliente", "regiao")
-    cube = (
-        _by_buyer(lines, "mes", "canal_venda", "categoria")
-        .join(buyers, on="id_cliente", how="left")
-        .cube(*CUBE_COLUMNS)
-        .agg(
-            *[F.grouping(c).alias(f"_{c}") for c in CUBE_COLUMNS],
-            _sum_long("vendas").alias("vendas"),
-            _sum_long("itens").alias("itens"),
-            F.coalesce(F.sum("receita"), F.lit(0)).cast(MONEY_TOTAL).alias("receita"),
-            F.count_distinct("id_cliente").alias("clientes"),
+    own = [c for c in CUBE_COLUMNS if c != "regiao"]
+    levels = [
+        F.struct(
+            *[F.lit(int(c in summed)).alias(f"_{c}") for c in own],
+            *[F.when(F.lit(c not in summed), F.col(c)).alias(c) for c in own],
         )
+        for n in range(len(own) + 1)
+        for summed in combinations(own, n)
+    ]
+    cell = [*[f"_{c}" for c in own], *own]
+    per_buyer = (
+        _by_buyer(lines, *own)
+        .repartition("id_cliente")
+        .join(buyers, on="id_cliente", how="left")
+        .select("id_cliente", "regiao", "vendas", "itens", "receita", F.explode(F.array(*levels)).alias("_nivel"))
+        .select("id_cliente", "regiao", "vendas", "itens", "receita", "_nivel.*")
+        .groupBy("id_cliente", "regiao", *cell)
+        .agg(*[F.sum(c).alias(c) for c in ("vendas", "itens", "receita")])
+    )
+    # A buyer has one region, so the buyers of all regions add up.
+    by_region = per_buyer.groupBy("regiao", *cell).agg(
+        *[F.sum(c).alias(c) for c in ("vendas", "itens", "receita")], F.count("id_cliente").alias("clientes")
+    )
+    cube = by_region.groupingSets([["regiao", *cell], cell], "regiao", *cell).agg(
+        F.grouping("regiao").alias("_regiao"),
+        _sum_long("vendas").alias("vendas"),
+        _sum_long("itens").alias("itens"),
+        F.coalesce(F.sum("receita"), F.lit(0)).cast(MONEY_TOTAL).alias("receita"),
+        F.sum("clientes").alias("clientes"),
     )
     named = [F.when(F.col(f"_{c}") == 1, ALL_CHANNELS).otherwise(F.col(c)).alias(c) for c in CUBE_COLUMNS]
     return cube.select(*named, "vendas", "itens", "receita", "clientes")
