@@ -34,3 +34,11 @@ def test_derived_sale_columns_are_made_after_the_product_join(spark):
     plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("AS dia_semana#") < plan.index("Join LeftOuter")
     assert [tuple(r) for r in cleaned.select("id_venda", "receita", "produto_cadastrado").collect()] == [("V1", 10, True)]
+
+
+def test_sale_lines_are_not_combined_or_sorted_before_their_first_shuffle(spark):
+    cleaned = clean_sales(b.sales(spark, [b.sale("V1"), b.sale("V1")]), clean_products(b.products(spark, [b.product("P1")])))
+    plan = cleaned.select("id_venda", "receita")._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(id_venda"):]
+    assert "Aggregate" not in before_shuffle and "Sort [" not in before_shuffle
+    assert cleaned.count() == 1
