@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from tests import builders as b
 from vitrine import jobs
@@ -45,6 +46,21 @@ def test_changes_are_counted_by_column(spark):
     assert {r[2:] for r in map(tuple, changes.table_changes("t", after, after, ["id"]).collect())} == {(0, 0, 0)}
 
 
+def test_changes_in_parts_add_up_and_leave_no_shuffle_files(spark):
+    def shuffled() -> set[Path]:
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("**/shuffle_*.data")}
+
+    rows = [(str(i) if i else None, i) for i in range(40)]
+    before = spark.createDataFrame(rows[:30], "id string, a int").repartition(3)
+    after = spark.createDataFrame([(key, a % 25) for key, a in rows if a != 7], "id string, a int").repartition(3)
+    files = shuffled()
+    found = changes.changes_in_parts("t", before, after, ["id"], 4)
+    assert not shuffled() - files
+    assert sorted(map(tuple, found.collect())) == [("t", "a", 10, 1, 5), ("t", "id", 10, 1, 0)]
+    assert shuffled() - files  # an ordinary query's files are still there
+
+
 def test_the_last_two_versions_of_a_store_are_compared(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="changes-"))
     catalogue = {

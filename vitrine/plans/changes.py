@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.checks import union_all
+from vitrine.session import checkpoint_root, shuffles_deleted_early
 
 #: The columns that identify a row of each gold table.
 GOLD_KEYS = {
@@ -18,6 +19,9 @@ GOLD_KEYS = {
     "precos_competitividade": ("id_produto",),
 }
 
+#: Tables with a row for every sale are compared in so many parts.
+PARTS = {"vendas_detalhadas": 8}
+
 
 def table_changes(name: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per column: rows added and removed in the table, and values changed in the column.
@@ -41,6 +45,23 @@ def table_changes(name: str, before: DataFrame, after: DataFrame, keys: Sequence
     ).select("tabela", "coluna", "adicionadas", "removidas", "alteradas")
 
 
+def changes_in_parts(name: str, before: DataFrame, after: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """:func:`table_changes`, worked out for one part of the keys after the other and added up.
+
+    The disk holds the shuffled rows of one part at a time.
+    """
+    checkpoint_root(after.sparkSession)
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts))
+    with shuffles_deleted_early(after.sparkSession):
+        found = [
+            table_changes(name, before.where(part == i), after.where(part == i), keys).checkpoint() for i in range(parts)
+        ]
+    sums = [F.sum(c).alias(c) for c in ("adicionadas", "removidas", "alteradas")]
+    return union_all(found).groupBy("tabela", "coluna").agg(*sums)
+
+
 def gold_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """The changes of every gold table between two versions, given by table name."""
-    return union_all([table_changes(name, before[name], after[name], keys) for name, keys in GOLD_KEYS.items()])
+    return union_all(
+        [changes_in_parts(name, before[name], after[name], keys, PARTS.get(name, 1)) for name, keys in GOLD_KEYS.items()]
+    )
