@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests import builders as b
-from vitrine.operators.skew import hot_keys, salted_lookup
-from vitrine.plans.silver import clean_products, clean_sales
+from vitrine.operators.skew import hot_keys, most_frequent, salted_lookup
+from vitrine.plans import gold, refresh
+from vitrine.plans.silver import clean_customers, clean_products, clean_sales, clean_sales_by_day, flagged_products
+from vitrine.sources.store import Staged, TableStore
 
 
 def test_hot_keys_are_bounded_and_found(spark):
@@ -42,3 +46,46 @@ def test_sale_lines_are_not_combined_or_sorted_before_their_first_shuffle(spark)
     before_shuffle = plan[plan.index("Exchange hashpartitioning(id_venda"):]
     assert "Aggregate" not in before_shuffle and "Sort [" not in before_shuffle
     assert cleaned.count() == 1
+
+
+def test_sales_cleaned_by_day_equal_the_plain_build_with_one_shuffle(spark):
+    products = clean_products(
+        b.products(spark, [b.product("P1"), b.product("P2", created=dt.datetime(2025, 6, 1)), b.product("P3", created=None)])
+    )
+    sold = dt.datetime(2025, 3, 1, 9)
+    lines = [
+        b.sale("V1", "P1"), b.sale("V1", "P1"), b.sale("V2", "P2", sold_at=sold), b.sale("V3", "P2", sold_at=dt.datetime(2025, 7, 1)),
+        b.sale("V4", "P3"), b.sale("V5", "unknown"), b.sale("V6", None), b.sale("V7", "P1", sold_at=None), b.sale(None, "P1"), b.sale(None, "P1"),
+    ]
+    raw = b.sales(spark, lines)
+    flagged = flagged_products(raw, products).checkpoint()
+    by_day = clean_sales_by_day(raw, flagged)
+    assert sorted(by_day.collect(), key=str) == sorted(clean_sales(raw, products).collect(), key=str)
+    assert {r["id_produto"] for r in flagged.collect()} >= {"P2", "P3", "unknown"}
+    plan = clean_sales_by_day(raw, flagged)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_detail_of_top_products_equals_the_plain_join(spark):
+    products = clean_products(b.products(spark, [b.product("P1"), b.product("P2")]))
+    customers = clean_customers(b.customers(spark, [b.customer("C1")]))
+    sales = clean_sales(b.sales(spark, [b.sale("V1", "P1"), b.sale("V2", "P1"), b.sale("V3", "P2"), b.sale("V4", "none"), b.sale("V5", None)]), products)
+    segments = gold.customer_totals(customers, sales)
+    top = most_frequent(sales, "id_produto", 1)
+    assert [r["id_produto"] for r in top.collect()] == ["P1"]
+    plain = gold.sales_detail(sales, products, segments).collect()
+    assert sorted(gold.sales_detail(sales, products, segments, top_products=top).collect(), key=str) == sorted(plain, key=str)
+
+
+def test_stored_detail_of_several_blocks_of_days_is_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "LINES_TOGETHER", 2)
+    products = clean_products(b.products(spark, [b.product("P1")]))
+    times = [None, *[dt.datetime(2025, 1, day, 8) for day in (1, 1, 1, 2, 3)]]
+    sales = clean_sales(b.sales(spark, [b.sale(f"V{i}", "P1", sold_at=t) for i, t in enumerate(times)]), products)
+    segments = gold.customer_totals(clean_customers(b.customers(spark, [b.customer("C1")])), sales)
+    store, staged = TableStore(spark, f"{scratch}/detail-blocks"), Staged()
+    refresh.write_sales_detail(store, staged, sales, products, segments)
+    store.publish(staged)
+    stored = store.read("gold.vendas_detalhadas")
+    assert len(store.tables()["gold.vendas_detalhadas"].batches) == 3
+    assert sorted(stored.collect(), key=str) == sorted(gold.sales_detail(sales, products, segments).collect(), key=str)
